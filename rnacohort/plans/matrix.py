@@ -234,3 +234,9 @@ def excluded_matrix(matrix: DataFrame, exclusions: DataFrame) -> DataFrame:
     m = matrix.withColumn("specimen_id", cer_to_cbe("specimen_id"))
     ex = aliased_exclusions(exclusions).withColumnRenamed("specimen_id", "_ex")
     return m.join(ex, m["specimen_id"] == ex["_ex"], "left_anti")
+
+
+def gene_length_gc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct gene-to-length and gene-to-GC-content pairs of the annotation."""
+    return (Tables(spark, base_dir).gene_annotation
+            .select("ensembl_gene_id", "gene_length", "percentage_gene_gc_content").distinct())
