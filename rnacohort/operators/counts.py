@@ -89,13 +89,26 @@ def log_cpm(matrix: DataFrame) -> DataFrame:
                            * F.lit(1e6)).alias("value")))
 
 
-def filter_expressed(values: DataFrame, minimum: float = 1.0, fraction: float = 0.5) -> DataFrame:
+def matrix_specimens(counts: DataFrame) -> DataFrame:
+    """Distinct specimens that have matrix cells: a clean, non-summary count row.
+
+    Cheap: the latest-delivery filter is a broadcast semi join and the
+    distinct is combined map-side, so the count rows are never shuffled.
+    """
+    kept = counts.join(latest_deliveries(counts), list(DELIVERY_KEY) + ["delivered_at"], "left_semi")
+    return kept.where(~is_summary_feature("feature")).select("specimen_id").distinct()
+
+
+def filter_expressed(values: DataFrame, minimum: float = 1.0, fraction: float = 0.5,
+                     specimens: DataFrame | None = None) -> DataFrame:
     """Features whose value is at least ``minimum`` in at least ``fraction`` of all specimens.
 
-    Both bounds are inclusive.  The specimen total is a scalar subquery, so no
-    join is needed.  Returns ``(feature, n_expressed, n_specimens)``.
+    Both bounds are inclusive.  The specimen total is a scalar subquery over
+    ``specimens`` (the matrix's distinct specimens; by default taken from
+    ``values``).  Returns ``(feature, n_expressed, n_specimens)``.
     """
-    n_specimens = values.select(F.count_distinct("specimen_id")).scalar()
+    source = specimens if specimens is not None else values
+    n_specimens = source.select(F.count_distinct("specimen_id")).scalar()
     per_feature = values.groupBy("feature").agg(
         F.count_if(F.col("value") >= F.lit(minimum)).alias("n_expressed"))
     return (per_feature

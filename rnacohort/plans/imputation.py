@@ -8,41 +8,54 @@ lasso; donors without one are scored.  Observed values are always kept.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rnacohort.functions.columns import clamp_min
 from rnacohort.operators import impute as im
 from rnacohort.plans.donors import latest_donors
-from rnacohort.plans.matrix import rnaseq_samples, values_of
+from rnacohort.plans.matrix import present_specimens, rnaseq_samples, values_of
+from rnacohort.sources.outputs import materialize
 from rnacohort.sources.tables import Tables
 
 DEFAULT_FOLDS = 10
 DEFAULT_LAMBDAS = 8
 
 
-def _mayo_samples(spark: SparkSession, base_dir: str, values: DataFrame) -> DataFrame:
-    """MAYO RNA-seq specimens with a donor that are present in the matrix."""
-    s = (rnaseq_samples(spark, base_dir)
-         .where((F.col("study") == "MAYO") & F.col("individual_id").isNotNull())
-         .select("specimen_id", "individual_id"))
-    return s.join(values.select("specimen_id").distinct(), "specimen_id", "left_semi")
-
-
-def _design(spark: SparkSession, base_dir: str, panel_only: bool):
-    values = values_of(spark, base_dir)
-    samples = _mayo_samples(spark, base_dir, values)
-    feats = im.expressed_features(values, samples)
+def _mayo_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """MAYO RNA-seq specimens with a donor (one row per specimen)."""
+    return (rnaseq_samples(spark, base_dir)
+            .where((F.col("study") == "MAYO") & F.col("individual_id").isNotNull())
+            .select("specimen_id", "individual_id"))
+
+
+def _design(spark: SparkSession, base_dir: str, panel_only: bool, cache: bool = False):
+    """Donor vectors and the sorted gene list of their positions.
+
+    The log-CPM values are computed for MAYO specimens only (the raw counts
+    are cut before the matrix is built; normalisation is per specimen, so
+    this is exact).  Only specimens present in the matrix count as samples.
+    With ``cache`` the values are kept for the two passes (gene selection,
+    donor means) and the caller must ``unpersist`` the returned third item.
+    """
+    samples = _mayo_samples(spark, base_dir)
+    values = values_of(spark, base_dir, samples)
+    if cache:
+        values = values.persist(StorageLevel.MEMORY_AND_DISK)
+    present = present_specimens(spark, base_dir, samples)
+    feats = im.expressed_features(values, samples, present=present)
     if panel_only:
         feats = im.panel_features(feats, Tables(spark, base_dir).gene_panel)
-    means = im.donor_means(values, samples, feats)
     genes = im.gene_order(feats)
-    return im.assemble(means, genes), genes
+    chosen = spark.createDataFrame([(g,) for g in genes], "feature string")
+    means = im.donor_means(values, samples, chosen)
+    return im.assemble(means, genes), genes, values
 
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """One vector of mean log-CPM per MAYO donor over the genes expressed in MAYO specimens."""
-    vectors, _ = _design(spark, base_dir, panel_only=False)
+    vectors, _, _ = _design(spark, base_dir, panel_only=False)
     return vectors
 
 
@@ -63,11 +76,17 @@ def split_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _fit_pmi_model(spark: SparkSession, base_dir: str, folds: int = DEFAULT_FOLDS,
-                  n_lambdas: int = DEFAULT_LAMBDAS, panel_only: bool = True):
-    """Cross-validated lasso of pmi on donor panel expression; returns the fit and design."""
-    vectors, genes = _design(spark, base_dir, panel_only)
+                   n_lambdas: int = DEFAULT_LAMBDAS, panel_only: bool = True):
+    """Cross-validated lasso of pmi on donor panel expression.
+
+    The design (one row per donor) is written to the shared folder once and
+    read back, so the fits and the scoring never recompute the matrix and
+    survive the loss of an executor.
+    """
+    vectors, genes, values = _design(spark, base_dir, panel_only, cache=True)
     design = vectors.join(_labels(spark, base_dir), "individual_id").withColumnRenamed("features", "arr")
-    design = design.cache()
+    design = materialize(spark, design, "pmi_design")
+    values.unpersist()
     train = design.where(F.col("pmi").isNotNull()).select("individual_id", "arr", F.col("pmi").alias("label"))
     fit = im.lasso_cv(train, genes, folds=folds, n_lambdas=n_lambdas)
     return fit, design
@@ -75,18 +94,16 @@ def _fit_pmi_model(spark: SparkSession, base_dir: str, folds: int = DEFAULT_FOLD
 
 def lasso_cv_pmi(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cross-validation path: mean squared error per penalty and the chosen one."""
-    fit, design = _fit_pmi_model(spark, base_dir)
+    fit, _ = _fit_pmi_model(spark, base_dir)
     rows = [(float(lam), float(err), lam == fit.best_lambda, fit.n_train, len(fit.genes))
             for lam, err in zip(fit.lambdas, fit.cv_errors)]
-    design.unpersist()
     return spark.createDataFrame(
         rows, "penalty double, cv_mse double, chosen boolean, n_train long, n_genes long")
 
 
 def pmi_model_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Intercept and gene weights of the chosen pmi model."""
-    fit, design = _fit_pmi_model(spark, base_dir)
-    design.unpersist()
+    fit, _ = _fit_pmi_model(spark, base_dir)
     return spark.createDataFrame(im.coefficients(fit), "term string, weight double")
 
 

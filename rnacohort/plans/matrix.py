@@ -38,14 +38,30 @@ def _counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return Tables(spark, base_dir).gene_counts.select(*COUNT_COLUMNS)
 
 
-def matrix_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The long ``(specimen_id, feature, count)`` matrix of the clean counts."""
-    return cn.count_matrix(_counts(spark, base_dir))
+def matrix_of(spark: SparkSession, base_dir: str, specimens: DataFrame | None = None) -> DataFrame:
+    """The long ``(specimen_id, feature, count)`` matrix of the clean counts.
 
+    ``specimens`` (a ``specimen_id`` column) restricts the raw counts before
+    anything is shuffled; every matrix statistic is per specimen, so the
+    result equals the full matrix cut to those specimens.
+    """
+    counts = _counts(spark, base_dir)
+    if specimens is not None:
+        counts = counts.join(specimens.select("specimen_id").distinct(), "specimen_id", "left_semi")
+    return cn.count_matrix(counts)
+
+
+def present_specimens(spark: SparkSession, base_dir: str, specimens: DataFrame | None = None) -> DataFrame:
+    """Distinct specimens with matrix cells (optionally among ``specimens``), without building the matrix."""
+    counts = _counts(spark, base_dir)
+    if specimens is not None:
+        counts = counts.join(specimens.select("specimen_id").distinct(), "specimen_id", "left_semi")
+    return cn.matrix_specimens(counts)
 
-def values_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The long log-CPM matrix ``(specimen_id, feature, value)``."""
-    return cn.log_cpm(matrix_of(spark, base_dir))
+
+def values_of(spark: SparkSession, base_dir: str, specimens: DataFrame | None = None) -> DataFrame:
+    """The long log-CPM matrix ``(specimen_id, feature, value)`` (optionally of some specimens only)."""
+    return cn.log_cpm(matrix_of(spark, base_dir, specimens))
 
 
 def rnaseq_samples(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -54,6 +70,11 @@ def rnaseq_samples(spark: SparkSession, base_dir: str) -> DataFrame:
         "specimen_id", "individual_id", "study", "tissue_code")
 
 
+def coded_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RNA-seq specimens with a known tissue code (the groups of per-tissue statistics)."""
+    return rnaseq_samples(spark, base_dir).where(F.col("tissue_code").isNotNull())
+
+
 # ---------------------------------------------------------------------------
 # Ingest
 
@@ -118,7 +139,8 @@ def log_cpm(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filter_expressed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Genes with log-CPM of at least 1 in at least half of all specimens."""
-    return cn.filter_expressed(values_of(spark, base_dir))
+    present = cn.matrix_specimens(_counts(spark, base_dir))
+    return cn.filter_expressed(values_of(spark, base_dir), specimens=present)
 
 
 def specimen_library_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -195,38 +217,43 @@ def mean_by_individual(spark: SparkSession, base_dir: str) -> DataFrame:
     samples = (rnaseq_samples(spark, base_dir)
                .where((F.col("study") == "MAYO") & F.col("individual_id").isNotNull())
                .select("specimen_id", "individual_id"))
-    v = values_of(spark, base_dir).join(samples, "specimen_id")
+    v = values_of(spark, base_dir, samples).join(samples, "specimen_id")
     return v.groupBy("individual_id", "feature").agg(
         F.avg("value").alias("mean_value"), F.count("*").alias("specimens"))
 
 
 def expression_summary(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
     """Per gene and tissue: min, quartiles, mean and max of log-CPM, written as one table."""
-    summary = su.expression_summary(values_of(spark, base_dir), rnaseq_samples(spark, base_dir))
+    samples = coded_samples(spark, base_dir)
+    summary = su.expression_summary(values_of(spark, base_dir, samples), samples)
     return materialize(spark, summary, "expression_summary", dest=dest).select(*su.SUMMARY_COLUMNS)
 
 
 def expression_summary_lazy(spark: SparkSession, base_dir: str) -> DataFrame:
     """The expression summary as a lazy plan (nothing written)."""
-    return su.expression_summary(values_of(spark, base_dir), rnaseq_samples(spark, base_dir))
+    samples = coded_samples(spark, base_dir)
+    return su.expression_summary(values_of(spark, base_dir, samples), samples)
 
 
 def approx_expression_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate log-CPM quartiles per tissue and gene, with exact specimen counts."""
-    return su.approx_quantiles(values_of(spark, base_dir), rnaseq_samples(spark, base_dir))
+    samples = coded_samples(spark, base_dir)
+    return su.approx_quantiles(values_of(spark, base_dir, samples), samples)
 
 
 def approx_library_size_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate deciles of specimen library size per cohort."""
-    lib = cn.library_sizes(matrix_of(spark, base_dir)).withColumnRenamed("library", "library_size")
-    per = lib.join(rnaseq_samples(spark, base_dir).select("specimen_id", "study"), "specimen_id")
+    samples = rnaseq_samples(spark, base_dir).select("specimen_id", "study")
+    lib = cn.library_sizes(matrix_of(spark, base_dir, samples)).withColumnRenamed("library", "library_size")
+    per = lib.join(samples, "specimen_id")
     out = su.approx_deciles(per, "library_size", "study")
     return out.select("study", "decile", "n", F.col("library_size").cast(T.LongType()))
 
 
 def gene_detection_by_tissue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fraction of each tissue's specimens in which each gene has a positive count."""
-    return su.detection_by_group(matrix_of(spark, base_dir), rnaseq_samples(spark, base_dir))
+    samples = coded_samples(spark, base_dir)
+    return su.detection_by_group(matrix_of(spark, base_dir, samples), samples)
 
 
 def excluded_matrix(matrix: DataFrame, exclusions: DataFrame) -> DataFrame:
