@@ -124,6 +124,17 @@ def key_coverage(keys: DataFrame, reference: DataFrame, key: str, ref_key: str |
     )
 
 
+def best_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per group of ``by`` (NULL is a group): the first row in ``order``.
+
+    ``row_number() == 1`` lets Spark apply the group limit before the window
+    sort's shuffle, so each task forwards one row per group.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy(*by).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def value_counts(df: DataFrame, cols: str | Sequence[str], name: str = "count") -> DataFrame:
     """Frequency of each non-missing value (combination)."""
     keys = _names(cols)

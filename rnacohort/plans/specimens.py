@@ -7,13 +7,13 @@ which Spark reduces on the map side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rnacohort.functions import codes
 from rnacohort.functions.columns import interaction_key, strip_tokens
 from rnacohort.operators import specimens as sp
-from rnacohort.operators.records import key_coverage, sorted_levels
+from rnacohort.operators.records import best_per_group, key_coverage, sorted_levels
 from rnacohort.plans.donors import latest_donors
 from rnacohort.sources.tables import Tables
 
@@ -174,10 +174,13 @@ def best_replicate(spark: SparkSession, base_dir: str) -> DataFrame:
     reads = (t.qc_metrics.groupBy(F.col("sample").alias("specimen_id"))
              .agg(F.max(sp.READS_ALIGNED).cast("long").alias("reads")))
     c = cand.join(rin, "specimen_id", "left").join(reads, "specimen_id", "left")
-    w = Window.partitionBy("individual_id", "tissue_code").orderBy(
-        F.col("rin").desc_nulls_last(), F.col("reads").desc_nulls_last(), F.col("specimen_id").asc_nulls_last())
-    return (c.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-            .select("individual_id", "tissue_code", "specimen_id", "rin", "reads"))
+    return replicate_winners(c).select("individual_id", "tissue_code", "specimen_id", "rin", "reads")
+
+
+def replicate_winners(candidates: DataFrame) -> DataFrame:
+    """Per donor and tissue: highest RIN, then most aligned reads, then smallest ID; NULLs last."""
+    return best_per_group(candidates, ["individual_id", "tissue_code"], [
+        F.col("rin").desc_nulls_last(), F.col("reads").desc_nulls_last(), F.col("specimen_id").asc_nulls_last()])
 
 
 def cohort_qc_summary(spark: SparkSession, base_dir: str) -> DataFrame:
