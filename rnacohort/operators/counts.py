@@ -42,6 +42,15 @@ def latest_deliveries(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*DELIVERY_KEY).agg(F.max("delivered_at").alias("delivered_at"))
 
 
+def latest_rows(counts: DataFrame) -> DataFrame:
+    """Rows of each pair's latest delivery, copies not yet removed.
+
+    Enough for anything insensitive to copies (distinct keys, minima), and
+    cheap: the per-pair table is small and joined without shuffling the rows.
+    """
+    return counts.join(latest_deliveries(counts), list(DELIVERY_KEY) + ["delivered_at"], "left_semi")
+
+
 def clean_counts(counts: DataFrame, partition_by: tuple[str, ...] | None = None) -> DataFrame:
     """Exact copies once; per ``(run_id, specimen_id)`` only its latest delivery.
 
@@ -50,7 +59,7 @@ def clean_counts(counts: DataFrame, partition_by: tuple[str, ...] | None = None)
     shuffle (``("specimen_id", "feature")`` for matrix building,
     ``("run_id", "specimen_id")`` for per-delivery reports).
     """
-    kept = counts.join(latest_deliveries(counts), list(DELIVERY_KEY) + ["delivered_at"], "left_semi")
+    kept = latest_rows(counts)
     if partition_by:
         kept = kept.repartition(*partition_by)
     return kept.dropDuplicates(list(ROW_KEY))
@@ -95,8 +104,7 @@ def matrix_specimens(counts: DataFrame) -> DataFrame:
     Cheap: the latest-delivery filter is a broadcast semi join and the
     distinct is combined map-side, so the count rows are never shuffled.
     """
-    kept = counts.join(latest_deliveries(counts), list(DELIVERY_KEY) + ["delivered_at"], "left_semi")
-    return kept.where(~is_summary_feature("feature")).select("specimen_id").distinct()
+    return latest_rows(counts).where(~is_summary_feature("feature")).select("specimen_id").distinct()
 
 
 def filter_expressed(values: DataFrame, minimum: float = 1.0, fraction: float = 0.5,
@@ -137,27 +145,31 @@ def restrict_to_panel(matrix: DataFrame, panel: DataFrame, panel_col: str = "x")
     return (matrix.join(genes, gene_id("feature") == F.col("_gene"), "left_semi"))
 
 
-def merge_count_batches(clean: DataFrame) -> DataFrame:
+def merge_count_batches(counts: DataFrame) -> DataFrame:
     """Merge run batches onto the first run's gene set.
 
-    The first batch is the run with the earliest delivery (ties: smallest
-    ``run_id``); its features, summary rows excluded, fix the gene set ``F``.
-    Every specimen gets one row per feature of ``F``; a feature it never had
-    is NULL, not zero, and features outside ``F`` are dropped.
-
-    Missing cells are produced per specimen from ``array_except`` of the gene
-    set (a scalar subquery, bounded by the number of genes) and the
-    specimen's own features, so no specimen-by-gene cross join is built.
+    ``counts`` is raw delivery data.  The first batch is the run with the
+    earliest clean delivery (ties: smallest ``run_id``); its features,
+    summary rows excluded, fix the gene set ``F``.  Every specimen gets one
+    row per feature of ``F``; a feature it never had is NULL, not zero, and
+    features outside ``F`` are dropped.
+
+    Run, gene set and specimen list come from copy-insensitive aggregates of
+    the latest rows (combined map-side); only the cell sums need the full
+    de-duplicating shuffle.  Missing cells are produced per specimen from
+    ``array_except`` of the gene set (a sorted array bounded by the gene
+    count) and the specimen's own features, so no specimen-by-gene cross
+    join is built.
     """
-    first_run = (clean.groupBy("run_id").agg(F.min("delivered_at").alias("first"))
+    latest = latest_rows(counts)
+    first_run = (latest.groupBy("run_id").agg(F.min("delivered_at").alias("first"))
                  .orderBy("first", "run_id").select("run_id").limit(1))
-    gene_set = (clean.join(first_run, "run_id", "left_semi")
+    gene_set = (latest.join(first_run, "run_id", "left_semi")
                 .where(~is_summary_feature("feature"))
                 .select("feature").distinct())
-    present = (count_matrix(clean, cleaned=True)
-               .join(gene_set, "feature", "left_semi"))
+    present = count_matrix(counts).join(gene_set, "feature", "left_semi")
     all_genes = gene_set.select(F.array_sort(F.collect_list("feature"))).scalar()
-    specimens = clean.select("specimen_id").distinct()
+    specimens = latest.select("specimen_id").distinct()
     have = present.groupBy("specimen_id").agg(F.collect_set("feature").alias("_have"))
     absent = (specimens.join(have, "specimen_id", "left")
               .select("specimen_id",
@@ -187,10 +199,15 @@ def specimen_library_sizes(clean: DataFrame) -> DataFrame:
                           F.when(total != 0, F.col("library_size") / total))
 
 
-def count_validation_report(clean: DataFrame) -> DataFrame:
+def count_validation_report(clean: DataFrame, features: DataFrame | None = None) -> DataFrame:
     """Per clean delivery: rows, distinct features, features missing from the global set,
-    summary rows, negative counts and whether it is complete."""
-    n_all = clean.select(F.count_distinct("feature")).scalar()
+    summary rows, negative counts and whether it is complete.
+
+    ``features`` (a ``feature`` column) is the global feature set; by default
+    it is read off ``clean``.  Distinct features do not depend on copies, so
+    callers pass ``latest_rows(raw)`` to avoid a second de-duplication.
+    """
+    n_all = (clean if features is None else features).select(F.count_distinct("feature")).scalar()
     per = clean.groupBy(*DELIVERY_KEY).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("feature").alias("n_features"),

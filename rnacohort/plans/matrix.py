@@ -150,8 +150,9 @@ def specimen_library_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def count_validation_report(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
     """Completeness checks per clean delivery; incomplete deliveries are also written apart."""
-    report = cn.count_validation_report(
-        cn.clean_counts(_counts(spark, base_dir), partition_by=("run_id", "specimen_id")))
+    raw = _counts(spark, base_dir)
+    report = cn.count_validation_report(cn.clean_counts(raw, partition_by=("run_id", "specimen_id")),
+                                        features=cn.latest_rows(raw))
     full = materialize(spark, report, "count_validation", dest=dest)
     write_table(full.where(~F.col("complete")), (dest or output_path(spark, "count_validation")) + "_incomplete")
     return full
@@ -169,7 +170,7 @@ def late_runs(spark: SparkSession, base_dir: str, min_days: int = 90) -> DataFra
 
 def merge_count_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts merged onto the first run's gene set, absent genes NULL."""
-    return cn.merge_count_batches(cn.clean_counts(_counts(spark, base_dir)))
+    return cn.merge_count_batches(_counts(spark, base_dir))
 
 
 def split_gene_id(spark: SparkSession, base_dir: str) -> DataFrame:

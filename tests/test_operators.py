@@ -86,11 +86,11 @@ def test_latest_records_keeps_null_revisions(spark):
 
 
 def test_merge_count_batches_leaves_absent_genes_missing(spark):
-    clean = spark.createDataFrame([
+    raw = spark.createDataFrame([
         ("r1", "s1", "g1", 5, T0), ("r1", "s1", "g2", 6, T0), ("r1", "s1", "N_unmapped", 1, T0),
         ("r2", "s2", "g2", 7, T0 + dt.timedelta(days=1)), ("r2", "s2", "g3", 8, T0 + dt.timedelta(days=1)),
     ], "run_id string, specimen_id string, feature string, count long, delivered_at timestamp")
-    got = rows(cn.merge_count_batches(clean), "specimen_id", "feature", "count")
+    got = rows(cn.merge_count_batches(raw), "specimen_id", "feature", "count")
     assert got == [("s1", "g1", 5), ("s1", "g2", 6), ("s2", "g1", None), ("s2", "g2", 7)]
 
 
