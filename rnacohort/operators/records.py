@@ -135,6 +135,31 @@ def best_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column]) ->
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def select_ordered(df: DataFrame, cols: Sequence[str], keep_rest: bool = False) -> DataFrame:
+    """Columns in a fixed order, optionally followed by the remaining ones in input order."""
+    rest = [c for c in df.columns if c not in cols] if keep_rest else []
+    return df.select(*cols, *rest)
+
+
+def union_tagged(parts: dict[str, DataFrame], col: str, fill: bool = False) -> DataFrame:
+    """Stack tables by column name, recording each row's source in ``col``."""
+    tagged = [df.withColumn(col, F.lit(tag)) for tag, df in parts.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df, allowMissingColumns=fill)
+    return out
+
+
+def alias_ids(df: DataFrame, col: str, renames: dict[str, str]) -> DataFrame:
+    """Replace exact IDs by their new names (other IDs unchanged), e.g. one mislabelled specimen."""
+    if not renames:
+        return df
+    items = []
+    for old, new in renames.items():
+        items += [F.lit(old), F.lit(new)]
+    return df.withColumn(col, F.coalesce(F.try_element_at(F.create_map(*items), F.col(col)), F.col(col)))
+
+
 def value_counts(df: DataFrame, cols: str | Sequence[str], name: str = "count") -> DataFrame:
     """Frequency of each non-missing value (combination)."""
     keys = _names(cols)

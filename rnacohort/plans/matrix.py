@@ -236,6 +236,26 @@ def expression_summary_lazy(spark: SparkSession, base_dir: str) -> DataFrame:
     return su.expression_summary(values_of(spark, base_dir, samples), samples)
 
 
+def merge_expression_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expression summaries computed per cohort and stacked without the cohort column.
+
+    A tissue sampled by two cohorts (DLPFC) therefore has one row set per
+    cohort, as when each cohort's matrix is summarised on its own.  One
+    grouped aggregate keyed by (cohort, gene, tissue) replaces a loop over
+    cohorts.
+    """
+    samples = coded_samples(spark, base_dir)
+    tagged = (values_of(spark, base_dir, samples)
+              .join(samples.select("specimen_id", "study", "tissue_code"), "specimen_id")
+              .withColumn("ensembl_gene_id", gene_id("feature")))
+    agg = tagged.groupBy("study", "ensembl_gene_id", "tissue_code").agg(
+        F.min("value").alias("minimumLogCPM"), F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
+        F.avg("value").alias("meanLogCPM"), F.max("value").alias("maximumLogCPM"))
+    return agg.select("ensembl_gene_id", "minimumLogCPM", F.col("_q")[0].alias("quartile1LogCPM"),
+                      F.col("_q")[1].alias("medianLogCPM"), "meanLogCPM", F.col("_q")[2].alias("quartile3LogCPM"),
+                      "maximumLogCPM", F.col("tissue_code").alias("tissue"))
+
+
 def approx_expression_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate log-CPM quartiles per tissue and gene, with exact specimen counts."""
     samples = coded_samples(spark, base_dir)
