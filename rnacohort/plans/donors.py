@@ -31,9 +31,36 @@ def _latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_donors(Tables(spark, base_dir).donors)
 
 
-def latest_donor_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The donor table after applying every revision: one row per donor, newest wins."""
-    return _latest(spark, base_dir)
+def upsert_donors(spark: SparkSession, revisions: DataFrame, dest: str) -> DataFrame:
+    """Merge clinical revisions into the donor table kept at ``dest``; newer revisions win.
+
+    The table is versioned: each merge writes ``<dest>/version=N+1`` from the
+    current version and the new revisions, so a reader of version N is never
+    disturbed and an interrupted merge leaves version N current.  Returns the
+    new current table.
+    """
+    from pyspark.errors import AnalysisException
+    try:
+        versions = spark.read.parquet(dest).select(F.max("version")).first()[0]
+    except AnalysisException:
+        versions = None
+    incoming = revisions.select(*DONOR_COLUMNS)
+    if versions is not None:
+        current = spark.read.parquet(dest).where(F.col("version") == versions).select(*DONOR_COLUMNS)
+        incoming = current.unionByName(incoming)
+    nxt = (versions or 0) + 1
+    latest_donors(incoming).write.mode("overwrite").parquet(f"{dest}/version={nxt}")
+    return spark.read.parquet(f"{dest}/version={nxt}").select(*DONOR_COLUMNS)
+
+
+def latest_donor_records(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
+    """The donor table after applying every revision: one row per donor, newest wins.
+
+    The revisions are merged into a donor table (``dest`` or a fresh shared
+    folder) keyed by ``individual_id``.
+    """
+    from rnacohort.sources.outputs import output_path
+    return upsert_donors(spark, Tables(spark, base_dir).donors, dest or output_path(spark, "donors"))
 
 
 def recode_cerad(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -151,12 +151,8 @@ def exclude_specimens(df: DataFrame, exclusions: DataFrame, key: str = "specimen
     return df.join(ex, df[key] == ex["_ex"], "left_anti")
 
 
-def apply_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """RNA-seq specimens left after investigator exclusions, IDs repaired on both sides.
-
-    The same repair and removal is applied to the count matrix by
-    ``plans.matrix.excluded_matrix``; this job returns the metadata side.
-    """
+def excluded_specimens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RNA-seq specimens not on any exclusion list, IDs repaired on both sides (lazy)."""
     t = Tables(spark, base_dir)
     s = t.specimen_meta.where(F.col("assay") == sp.RNASEQ).dropDuplicates(["specimen_id"])
     s = s.select(sp.cer_to_cbe("specimen_id").alias("specimen_id"),
@@ -164,6 +160,23 @@ def apply_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
     return exclude_specimens(s, t.sample_exclusions)
 
 
+def apply_exclusions(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
+    """RNA-seq specimens left after investigator exclusions, IDs repaired on both sides.
+
+    The same repair and removal is applied to the count matrix, which is
+    written to ``<dest>/counts``; the metadata is written to
+    ``<dest>/specimens`` and returned.
+    """
+    from rnacohort.plans.matrix import excluded_matrix, matrix_of
+    from rnacohort.sources.outputs import output_path, write_table
+    root = dest or output_path(spark, "exclusions_applied")
+    kept = excluded_specimens(spark, base_dir)
+    write_table(kept, f"{root}/specimens")
+    counts = excluded_matrix(matrix_of(spark, base_dir), Tables(spark, base_dir).sample_exclusions)
+    write_table(counts, f"{root}/counts")
+    return spark.read.parquet(f"{root}/specimens")
+
+
 def best_replicate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per MSBB donor and tissue, the specimen with the best RIN, then the most aligned reads."""
     t = Tables(spark, base_dir)

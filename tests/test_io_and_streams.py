@@ -111,3 +111,19 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert ok, msg
+
+
+def test_donor_upsert_keeps_newest_revision(spark, scratch_dir):
+    from rnacohort.plans.donors import DONOR_COLUMNS, upsert_donors
+    cols = ", ".join(f"{c} {'timestamp' if c == 'revised_at' else 'double' if c == 'pmi' else 'string'}"
+                     for c in DONOR_COLUMNS)
+    blank = {c: None for c in DONOR_COLUMNS}
+
+    def rev(i, day, pmi):
+        return tuple({**blank, "individual_id": i, "study": "MAYO", "pmi": pmi,
+                      "revised_at": T0 + dt.timedelta(days=day)}[c] for c in DONOR_COLUMNS)
+    dest = f"{scratch_dir}/donors"
+    upsert_donors(spark, spark.createDataFrame([rev("a", 0, 1.0), rev("b", 0, 2.0)], cols), dest)
+    # A later revision turns a's pmi to NULL; an older revision of b arrives late.
+    got = upsert_donors(spark, spark.createDataFrame([rev("a", 5, None), rev("b", -3, 9.0)], cols), dest)
+    assert sorted((r.individual_id, r.pmi) for r in got.collect()) == [("a", None), ("b", 2.0)]
