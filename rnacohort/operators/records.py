@@ -61,7 +61,7 @@ def overlay_replace(df: DataFrame, source: DataFrame, key: str, cols: Sequence[s
     """Replace ``cols`` of ``df`` by the source's values for the same key.
 
     Rows without a source row get NULL in those columns.  ``source`` must hold
-    each key at most once (checked lazily by the caller's contract; use
+    each key at most once (the caller guarantees it; use
     ``assert_unique`` when unsure).
     """
     src = source.select(key, *cols)

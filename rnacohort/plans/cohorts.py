@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from rnacohort.functions import codes
 from rnacohort.functions.columns import clamp_min, interaction_key, minutes_to_hours
-from rnacohort.functions.columns import parse_censored_age, square
+from rnacohort.functions.columns import parse_censored_age
 from rnacohort.operators import counts as cn
 from rnacohort.operators import specimens as sp
-from rnacohort.operators.records import lookup_attach
+from rnacohort.operators.records import lookup_attach, select_ordered
 from rnacohort.plans.donors import latest_donors, sequencing_apoe4
 from rnacohort.plans.matrix import COUNT_COLUMNS, excluded_matrix
 from rnacohort.plans.specimens import exclude_specimens, mayo_tissue, rosmap_batches
@@ -92,10 +92,6 @@ class Inputs:
         return best.withColumnRenamed("specimenID", "specimen_id").drop("run_id")
 
 
-def _qc_select(qc: DataFrame) -> list[Column]:
-    return [F.col(c) for c in QC4]
-
-
 def aligned_counts(matrix: DataFrame, covariates: DataFrame, key: str = "specimenID") -> DataFrame:
     """The matrix cut to the covariate table's specimens."""
     ids = covariates.select(F.col(key).alias("specimen_id")).distinct()
@@ -258,23 +254,48 @@ def build_mayo(inp: Inputs, imputed: DataFrame | None) -> CohortDataset:
 # Jobs
 
 
-def _publish(spark: SparkSession, ds: CohortDataset, name: str, dest: str | None) -> DataFrame:
+def covariates_with_metrics(inp: Inputs, cov: DataFrame, alias_cer: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The full and the cleaned covariate tables.
+
+    Full: the modelling columns, then every QC metric family column of the
+    specimen's best run.  Cleaned: the same after dropping metric columns that
+    are all missing, all zero or constant (the modelling columns are
+    protected, so a small cohort never loses a required covariate).
+    """
+    q = sp.normalize_qc(inp.t.qc_metrics)
+    if alias_cer:
+        q = q.withColumn("specimenID", sp.cer_to_cbe("specimenID"))
+    q = sp.best_qc_per_specimen(q, key="specimenID")
+    extra = [c for c in sp.family_columns(q) if c not in cov.columns]
+    full = cov.join(q.select("specimenID", *extra), "specimenID", "left")
+    full = select_ordered(full, cov.columns, keep_rest=True)
+    cleaned = sp.prune_columns(full, protect=cov.columns, cols=extra)
+    return full, cleaned
+
+
+def _publish(spark: SparkSession, ds: CohortDataset, name: str, dest: str | None,
+             inp: Inputs | None = None, alias_cer: bool = False) -> DataFrame:
     root = dest or output_path(spark, name)
     cov = materialize(spark, ds.covariates, name, dest=f"{root}/covariates")
+    if inp is not None:
+        full, cleaned = covariates_with_metrics(inp, cov, alias_cer)
+        write_table(full, f"{root}/covariates_full")
+        write_table(cleaned, f"{root}/covariates_cleaned")
     write_table(ds.counts.repartitionByRange("specimen_id", "feature"), f"{root}/counts")
     return cov
 
 
 def harmonize_rosmap(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
     """ROSMAP covariates (true ages) written with the count matrix cut to the same specimens."""
-    return _publish(spark, build_rosmap(Inputs(spark, base_dir)), "rosmap", dest).select(*ROSMAP_COLUMNS)
+    inp = Inputs(spark, base_dir)
+    return _publish(spark, build_rosmap(inp), "rosmap", dest, inp).select(*ROSMAP_COLUMNS)
 
 
 def harmonize_msbb(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
     """MSBB censored covariates and aligned counts; the uncensored table is written beside them."""
     inp = Inputs(spark, base_dir)
     root = dest or output_path(spark, "msbb")
-    cov = _publish(spark, build_msbb(inp), "msbb", root)
+    cov = _publish(spark, build_msbb(inp), "msbb", root, inp)
     write_table(msbb_uncensored(inp), f"{root}/covariates_uncensored")
     return cov.select(*MSBB_COLUMNS)
 
@@ -283,7 +304,8 @@ def harmonize_mayo(spark: SparkSession, base_dir: str, dest: str | None = None)
     """MAYO covariates with missing pmi imputed from panel expression, and aligned counts."""
     from rnacohort.plans.imputation import impute_pmi
     imputed = impute_pmi(spark, base_dir)
-    return _publish(spark, build_mayo(Inputs(spark, base_dir), imputed), "mayo", dest).select(*MAYO_COLUMNS)
+    inp = Inputs(spark, base_dir)
+    return _publish(spark, build_mayo(inp, imputed), "mayo", dest, inp, alias_cer=True).select(*MAYO_COLUMNS)
 
 
 def mayo_covariates_observed(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
