@@ -43,9 +43,8 @@ def publish_with_lineage(spark: SparkSession, base_dir: str, dest: str | None =
      .write.mode("overwrite").parquet(manifest_path))
     stored = spark.read.parquet(manifest_path)
     current = mf.resolve_current(stored)
-    used = [r.artifact_id for r in current.select("artifact_id").orderBy("artifact_id").collect()]
     mf.publish_with_lineage(
         current, f"{root}/current_artifacts", manifest_path, stored, parent_id="lineage",
-        name="current_artifacts.parquet", used=used, activity="Resolve current artifacts",
-        code_url=None, annotations={"dataType": ["manifest"]})
+        name="current_artifacts.parquet", used=current.select("artifact_id"),
+        activity="Resolve current artifacts", code_url=None, annotations={"dataType": ["manifest"]})
     return spark.read.parquet(manifest_path)

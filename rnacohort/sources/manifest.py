@@ -105,28 +105,56 @@ def lineage_closure(manifest: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return reached.select("artifact_id", "ancestor_id", F.col("depth").cast("int"))
 
 
+def _tag_array(annotations: Mapping[str, Sequence[str]] | None):
+    entries = [F.struct(F.lit(k).alias("key"), F.array(*[F.lit(v) for v in vals]).cast("array<string>")
+                        .alias("values")) for k, vals in (annotations or {}).items()]
+    return F.array(*entries).cast(ANNOTATIONS_TYPE) if entries else F.array().cast(ANNOTATIONS_TYPE)
+
+
 def manifest_row(spark: SparkSession, manifest: DataFrame, parent_id: str, name: str,
-                 used: Sequence[str], activity: str, code_url: str | None,
-                 annotations: Mapping[str, Sequence[str]] | None, artifact_id: str) -> DataFrame:
-    """The lineage row of a new output; its version follows the pair's current greatest."""
+                 used: Sequence[str] | DataFrame, activity: str, code_url: str | None,
+                 annotations: Mapping[str, Sequence[str]] | None, artifact_id: str,
+                 inherit_from: str | None = None) -> DataFrame:
+    """The lineage row of a new output.
+
+    Its version follows the pair's current greatest.  ``used`` is a list of
+    input IDs or a DataFrame with an ``artifact_id`` column (gathered by Spark,
+    never through the driver).  With ``inherit_from`` the row starts from that
+    artifact's tags (first entry per key), and ``annotations`` override keys
+    they share.
+    """
     prior = (manifest.where((F.col("parent_id") == parent_id) & (F.col("name") == name))
              .select(F.coalesce(F.max("version"), F.lit(0))).scalar())
-    tags = [{"key": k, "values": list(v)} for k, v in (annotations or {}).items()]
-    schema = T.StructType([
-        T.StructField("artifact_id", T.StringType()), T.StructField("parent_id", T.StringType()),
-        T.StructField("name", T.StringType()), T.StructField("used", T.ArrayType(T.StringType())),
-        T.StructField("annotations", ANNOTATIONS_TYPE), T.StructField("activity", T.StringType()),
-        T.StructField("code_url", T.StringType())])
-    row = spark.createDataFrame([(artifact_id, parent_id, name, list(used), tags, activity, code_url)], schema)
-    return row.select("artifact_id", "parent_id", "name", (prior + 1).cast("int").alias("version"),
-                      F.current_timestamp().alias("created_at"), "used", "annotations", "activity", "code_url")
+    if isinstance(used, DataFrame):
+        used_col = used.select(F.array_sort(F.collect_list("artifact_id"))).scalar()
+    else:
+        used_col = F.array(*[F.lit(u) for u in used]).cast("array<string>") if used else \
+            F.array().cast("array<string>")
+    own = _tag_array(annotations)
+    if inherit_from is not None:
+        keys = list((annotations or {}).keys())
+        src = (manifest.where(F.col("artifact_id") == inherit_from)
+               .select(F.posexplode(F.coalesce("annotations", F.array().cast(ANNOTATIONS_TYPE))).alias("pos", "tag"))
+               .where(~F.col("tag.key").isin(keys) if keys else F.lit(True)))
+        kept = src.select(F.coalesce(
+            F.transform(F.array_sort(F.collect_list(F.struct("pos", "tag"))), lambda x: x["tag"]),
+            F.array().cast(ANNOTATIONS_TYPE))).scalar()
+        tags = F.concat(kept, own)
+    else:
+        tags = own
+    row = spark.range(1).select(
+        F.lit(artifact_id).alias("artifact_id"), F.lit(parent_id).alias("parent_id"), F.lit(name).alias("name"),
+        (prior + 1).cast("int").alias("version"), F.current_timestamp().alias("created_at"),
+        used_col.alias("used"), tags.alias("annotations"), F.lit(activity).alias("activity"),
+        F.lit(code_url).cast("string").alias("code_url"))
+    return row
 
 
 def publish_with_lineage(df: DataFrame, dest: str, manifest_path: str, manifest: DataFrame,
-                         parent_id: str, name: str, used: Sequence[str], activity: str,
+                         parent_id: str, name: str, used: Sequence[str] | DataFrame, activity: str,
                          code_url: str | None = None,
                          annotations: Mapping[str, Sequence[str]] | None = None,
-                         artifact_id: str | None = None) -> DataFrame:
+                         artifact_id: str | None = None, inherit_from: str | None = None) -> DataFrame:
     """Write ``df`` to ``dest`` and append its lineage row to the manifest at ``manifest_path``.
 
     The data is committed first; the manifest row is appended afterwards, so a
@@ -136,7 +164,8 @@ def publish_with_lineage(df: DataFrame, dest: str, manifest_path: str, manifest:
     spark = df.sparkSession
     df.write.mode("overwrite").parquet(dest)
     artifact_id = artifact_id or f"A{uuid.uuid4().hex[:12].upper()}"
-    row = manifest_row(spark, manifest, parent_id, name, used, activity, code_url, annotations, artifact_id)
+    row = manifest_row(spark, manifest, parent_id, name, used, activity, code_url, annotations, artifact_id,
+                       inherit_from)
     row = row.withColumn("location", F.lit(dest))
     row.write.mode("append").parquet(manifest_path)
     return spark.read.parquet(manifest_path).where(F.col("artifact_id") == artifact_id)

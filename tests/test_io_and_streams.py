@@ -127,3 +127,23 @@ def test_donor_upsert_keeps_newest_revision(spark, scratch_dir):
     # A later revision turns a's pmi to NULL; an older revision of b arrives late.
     got = upsert_donors(spark, spark.createDataFrame([rev("a", 5, None), rev("b", -3, 9.0)], cols), dest)
     assert sorted((r.individual_id, r.pmi) for r in got.collect()) == [("a", None), ("b", 2.0)]
+
+
+def test_publish_appends_versioned_row_with_inherited_tags(spark, scratch_dir):
+    from rnacohort.sources import manifest as mf
+    schema = ("artifact_id string, parent_id string, name string, version int, created_at timestamp, "
+              "used array<string>, annotations array<struct<key:string,values:array<string>>>, activity string")
+    tags = [{"key": "study", "values": ["MSBB"]}, {"key": "tissue", "values": ["FP"]}]
+    manifest = spark.createDataFrame([("A1", "F", "x.tsv", 1, T0, [], tags, "merge"),
+                                      ("A2", "F", "x.tsv", 2, T0, ["A1"], None, "merge")], schema)
+    path = f"{scratch_dir}/manifest"
+    manifest.write.parquet(path)
+    data = spark.createDataFrame([(1,)], "v int")
+    # The code link below is made up for the test.
+    row = mf.publish_with_lineage(data, f"{scratch_dir}/out", path, spark.read.parquet(path), "F", "x.tsv",
+                                  used=manifest.select("artifact_id"), activity="test", code_url="https://example.org/c",
+                                  annotations={"tissue": ["STG"]}, artifact_id="A3", inherit_from="A1").collect()[0]
+    assert (row.version, row.used, row.code_url) == (3, ["A1", "A2"], "https://example.org/c")
+    assert [(t.key, t["values"]) for t in row.annotations] == [("study", ["MSBB"]), ("tissue", ["STG"])]
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 1
+    assert spark.read.parquet(path).count() == 3
