@@ -243,7 +243,9 @@ def build_mayo(inp: Inputs, imputed: DataFrame | None) -> CohortDataset:
     """
     j = mayo_specimens(inp)
     if imputed is not None:
-        j = j.drop("pmi").join(imputed.select("individual_id", "pmi"), "individual_id", "left")
+        imp = imputed.select("individual_id", F.col("pmi").alias("_imputed"))
+        j = (j.join(imp, "individual_id", "left")
+             .withColumn("pmi", F.coalesce(F.col("_imputed"), F.col("pmi"))).drop("_imputed"))
     j = exclude_specimens(mayo_required(j), inp.t.sample_exclusions)
     cov = mayo_project(j, clamp_min("pmi", 0.0), interaction_key(["flowcell", "specimen_id_source"], "."))
     matrix = excluded_matrix(inp.matrix(), inp.t.sample_exclusions)
@@ -302,10 +304,9 @@ def harmonize_msbb(spark: SparkSession, base_dir: str, dest: str | None = None)
 
 def harmonize_mayo(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
     """MAYO covariates with missing pmi imputed from panel expression, and aligned counts."""
-    from rnacohort.plans.imputation import impute_pmi
-    imputed = impute_pmi(spark, base_dir)
     inp = Inputs(spark, base_dir)
-    return _publish(spark, build_mayo(inp, imputed), "mayo", dest, inp, alias_cer=True).select(*MAYO_COLUMNS)
+    ds = build_mayo(inp, _imputed_pmi(spark, base_dir))
+    return _publish(spark, ds, "mayo", dest, inp, alias_cer=True).select(*MAYO_COLUMNS)
 
 
 def mayo_covariates_observed(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
@@ -339,12 +340,13 @@ def cohort_age_views(spark: SparkSession, base_dir: str) -> DataFrame:
             .unionByName(spark.read.parquet(f"{root}/uncensored").withColumn("view", F.lit("uncensored"))))
 
 
-def _mayo_with_donor(inp: Inputs) -> DataFrame:
-    """MAYO observed covariates with donor ID and study attached."""
+def _mayo_with_donor(inp: Inputs, covariates: DataFrame | None = None) -> DataFrame:
+    """MAYO covariates (observed pmi unless given) with donor ID and study attached."""
     donor = (inp.t.specimen_meta.where((F.col("study") == "MAYO") & (F.col("assay") == sp.RNASEQ))
              .select(sp.cer_to_cbe("specimen_id").alias("specimenID"), F.col("individual_id").alias("individualID"))
              .dropDuplicates(["specimenID"]))
-    return mayo_observed(inp).join(donor, "specimenID", "left").withColumn("study", F.lit("MAYO"))
+    cov = mayo_observed(inp) if covariates is None else covariates
+    return cov.join(donor, "specimenID", "left").withColumn("study", F.lit("MAYO"))
 
 
 # ---------------------------------------------------------------------------
@@ -374,13 +376,15 @@ def _complete(df: DataFrame, require_no_trait: bool) -> DataFrame:
     return df.where(F.when(no_trait, full if require_no_trait else F.lit(True)).otherwise(with_trait))
 
 
-def trait_subsets_long(inp: Inputs) -> DataFrame:
+def trait_subsets_long(inp: Inputs, mayo_pmi: DataFrame | None = None) -> DataFrame:
     """Covariates per cohort, tissue and trait, complete cases only.
 
     ROSMAP: Braak, CERAD and cognitive diagnosis, RIN at least 5.  MSBB: the
     same three (its cognitive score is CDR), after exclusion lists.  MAYO:
-    Braak and Thal.  Every tissue also has a ``none`` subset; only MSBB
-    requires complete cases there.
+    Braak and Thal, on the covariates whose missing pmi was imputed
+    (``mayo_pmi``: ``(individual_id, pmi)``; observed values when omitted).
+    Every tissue also has a ``none`` subset; only MSBB requires complete
+    cases there.
     """
     donors = inp.donors()
     ros_d = donors.where(F.col("study") == "ROSMAP").select(
@@ -393,15 +397,21 @@ def trait_subsets_long(inp: Inputs) -> DataFrame:
                                          "cogdx": F.col("CDR")}, "MSBB"), True)
     mayo_d = donors.where(F.col("study") == "MAYO").select(
         F.col("individual_id").alias("individualID"), "braak", "thal")
-    mayo = _mayo_with_donor(inp).join(mayo_d, "individualID", "left")
+    mayo_cov = build_mayo(inp, mayo_pmi).covariates if mayo_pmi is not None else None
+    mayo = _mayo_with_donor(inp, mayo_cov).join(mayo_d, "individualID", "left")
     mayo = _complete(_traits_long(mayo, {"braaksc": F.col("braak"), "thal": F.col("thal")}, "MAYO"), False)
     cols = ["study", "tissue", "trait", *COMMON_COLUMNS, "trait_value"]
     return ros.select(*cols).unionByName(mayo.select(*cols)).unionByName(msbb.select(*cols))
 
 
+def _imputed_pmi(spark: SparkSession, base_dir: str) -> DataFrame:
+    from rnacohort.plans.imputation import impute_pmi
+    return impute_pmi(spark, base_dir).select("individual_id", "pmi")
+
+
 def trait_subsets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per cohort, tissue and trait: complete-case covariates (counts are cut per subset on write)."""
-    return trait_subsets_long(Inputs(spark, base_dir))
+    return trait_subsets_long(Inputs(spark, base_dir), _imputed_pmi(spark, base_dir))
 
 
 def subset_counts(matrix: DataFrame, subsets: DataFrame, by: list[str]) -> DataFrame:
@@ -419,7 +429,7 @@ def write_trait_partitions(spark: SparkSession, base_dir: str, dest: str | None
     inp = Inputs(spark, base_dir)
     root = dest or output_path(spark, "trait_partitions")
     by = ["study", "tissue", "trait"]
-    subsets = trait_subsets_long(inp)
+    subsets = trait_subsets_long(inp, _imputed_pmi(spark, base_dir))
     write_table(subsets, f"{root}/covariates", partition_by=by)
     cov = spark.read.parquet(f"{root}/covariates")
     counts = subset_counts(excluded_matrix(inp.matrix(), inp.t.sample_exclusions), cov, by)
@@ -437,7 +447,8 @@ def pool_trait_dataset(spark: SparkSession, base_dir: str, dest: str | None = No
     the pooled counts are written partitioned by cohort and trait.
     """
     inp = Inputs(spark, base_dir)
-    subsets = trait_subsets_long(inp).where(F.col("trait") != "none").drop("individualID")
+    subsets = (trait_subsets_long(inp, _imputed_pmi(spark, base_dir))
+               .where(F.col("trait") != "none").drop("individualID"))
     lookup = (inp.t.specimen_meta.where(F.col("assay") == sp.RNASEQ)
               .select(sp.cer_to_cbe("specimen_id").alias("specimenID"), F.col("individual_id").alias("individualID")))
     pooled = lookup_attach(subsets, lookup, "specimenID", ["individualID"])
