@@ -47,4 +47,4 @@ def publish_with_lineage(spark: SparkSession, base_dir: str, dest: str | None =
         current, f"{root}/current_artifacts", manifest_path, stored, parent_id="lineage",
         name="current_artifacts.parquet", used=current.select("artifact_id"),
         activity="Resolve current artifacts", code_url=None, annotations={"dataType": ["manifest"]})
-    return spark.read.parquet(manifest_path)
+    return mf.read_manifest(spark, manifest_path)

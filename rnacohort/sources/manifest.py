@@ -168,4 +168,10 @@ def publish_with_lineage(df: DataFrame, dest: str, manifest_path: str, manifest:
                        inherit_from)
     row = row.withColumn("location", F.lit(dest))
     row.write.mode("append").parquet(manifest_path)
-    return spark.read.parquet(manifest_path).where(F.col("artifact_id") == artifact_id)
+    return read_manifest(spark, manifest_path).where(F.col("artifact_id") == artifact_id)
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """A manifest folder; rows appended by this library add ``code_url`` and ``location``,
+    so the file schemas are merged."""
+    return spark.read.option("mergeSchema", True).parquet(path)

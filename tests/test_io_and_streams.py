@@ -146,4 +146,4 @@ def test_publish_appends_versioned_row_with_inherited_tags(spark, scratch_dir):
     assert (row.version, row.used, row.code_url) == (3, ["A1", "A2"], "https://example.org/c")
     assert [(t.key, t["values"]) for t in row.annotations] == [("study", ["MSBB"]), ("tissue", ["STG"])]
     assert spark.read.parquet(f"{scratch_dir}/out").count() == 1
-    assert spark.read.parquet(path).count() == 3
+    assert mf.read_manifest(spark, path).count() == 3
