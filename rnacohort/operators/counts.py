@@ -84,14 +84,25 @@ def library_sizes(matrix: DataFrame) -> DataFrame:
     return matrix.groupBy("specimen_id").agg(F.sum("count").alias("library"))
 
 
-def log_cpm(matrix: DataFrame) -> DataFrame:
+# Largest number of specimens whose library table (one short row each) is
+# broadcast to every task; beyond it the library join is a shuffle join.
+MAX_BROADCAST_SPECIMENS = 2_000_000
+
+
+def log_cpm(matrix: DataFrame, n_specimens: int | None = None) -> DataFrame:
     """``log2((count + 0.5) / (library + 1) * 1e6)`` per cell; zeros give a finite value.
 
-    The library table has one row per specimen and is joined back (broadcast
-    when small); a window over ``specimen_id`` would put a heavy specimen's
-    whole column into one task.
+    The library table has one row per specimen and is joined back.  When
+    ``n_specimens`` (an upper bound on the matrix's specimens) is known and at
+    most ``MAX_BROADCAST_SPECIMENS``, the library table is broadcast: adaptive
+    execution alone may otherwise see the compressed matrix shuffle as small
+    and broadcast the matrix instead.  Beyond the bound it is a shuffle join
+    (adaptive skew splitting handles a heavy specimen).  A window over
+    ``specimen_id`` would put a heavy specimen's whole column into one task.
     """
     lib = library_sizes(matrix)
+    if n_specimens is not None and n_specimens <= MAX_BROADCAST_SPECIMENS:
+        lib = F.broadcast(lib)
     return (matrix.join(lib, "specimen_id")
             .select("specimen_id", "feature",
                     F.log2((F.col("count") + F.lit(0.5)) / (F.col("library") + F.lit(1.0))

@@ -60,8 +60,14 @@ def present_specimens(spark: SparkSession, base_dir: str, specimens: DataFrame |
 
 
 def values_of(spark: SparkSession, base_dir: str, specimens: DataFrame | None = None) -> DataFrame:
-    """The long log-CPM matrix ``(specimen_id, feature, value)`` (optionally of some specimens only)."""
-    return cn.log_cpm(matrix_of(spark, base_dir, specimens))
+    """The long log-CPM matrix ``(specimen_id, feature, value)`` (optionally of some specimens only).
+
+    The number of specimens is counted first from the latest delivery rows
+    (a semi join and a map-side-combined distinct, no de-duplicating
+    shuffle); it bounds the library table, which is broadcast under the bound.
+    """
+    n = present_specimens(spark, base_dir, specimens).count()
+    return cn.log_cpm(matrix_of(spark, base_dir, specimens), n_specimens=n)
 
 
 def rnaseq_samples(spark: SparkSession, base_dir: str) -> DataFrame:
