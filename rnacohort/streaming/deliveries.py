@@ -46,10 +46,14 @@ TOTALS_STATE = T.StructType([
 
 def _source_glob(spark: SparkSession, source: str) -> tuple[str, str | None]:
     """A stream source path: a folder as is; a single file as a glob below its folder."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path) and fs.getFileStatus(path).isFile():
+    try:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(source)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        is_file = fs.exists(path) and fs.getFileStatus(path).isFile()
+    except Exception:  # no JVM gateway (remote session): treat the source as a folder
+        is_file = False
+    if is_file:
         parent = source.rstrip("/").rsplit("/", 1)[0]
         name = source.rstrip("/").rsplit("/", 1)[1]
         return f"{parent}/{name[:-1]}[{name[-1]}]", parent
