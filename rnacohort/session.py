@@ -1,15 +1,12 @@
 """Spark session helpers.
 
-Jobs never create folders on a machine-local path when the cluster names a
-shared one: ``shared_dir`` reads ``spark.checkpoint.dir`` from the session and
-only falls back to a fresh local scratch folder when that setting is absent
-(as in unit tests on a laptop).
+Jobs write only below folders that all executors share: ``shared_dir`` reads
+``spark.checkpoint.dir`` from the session and falls back to the warehouse
+folder when that setting is absent.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,28 +43,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder); when
-    neither is set, makes a private scratch folder and registers it, which is
-    only appropriate for local runs.
+    neither is set, a folder below ``spark.sql.warehouse.dir``, which every
+    executor of a cluster reaches as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="rnacohort-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    elif spark.sparkContext.getCheckpointDir() is None:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_intermediate"
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def shared_dir(spark: SparkSession, *parts: str, unique: bool = True) -> str:
-    """A path below the shared checkpoint folder, unique per call by default."""
-    root = checkpoint_root(spark).rstrip("/")
-    pieces = [root, "rnacohort", *parts]
+    """A path below the shared folder, unique per call by default; Spark creates it on write."""
+    pieces = [checkpoint_root(spark).rstrip("/"), "rnacohort", *parts]
     if unique:
         pieces.append(uuid.uuid4().hex)
-    path = "/".join(pieces)
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return "/".join(pieces)
