@@ -13,6 +13,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rnacohort.sources.outputs import materialize
 from rnacohort.sources.tables import table_path
@@ -53,7 +54,7 @@ def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_log2: int
     return known.where(F.col("sites") > min_sites + margin).select("line").unionByName(exact.select("line"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _without_lines(text: pd.Series, gone: pd.Series) -> pd.Series:
     def cut(t: str | None, positions) -> str | None:
         if t is None or positions is None:
