@@ -202,7 +202,7 @@ def find_passages(spark: SparkSession, docs: DataFrame, passages: DataFrame, id_
     """``(id_col, item_col, start, end, edits)`` of every passage found in a document.
 
     ``start`` and ``end`` are character positions in the text, ``edits`` counts
-    changed letters and digits. Occurrences of one passage in a text do not
+    changed bytes of letters and digits. Occurrences of one passage in a text do not
     overlap. Null and empty texts and passages match nothing. Passages are cut
     into blocks of bounded size, and each block is looked for in all documents.
     """

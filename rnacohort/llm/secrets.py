@@ -35,8 +35,10 @@ _CHARS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _N = len(_CHARS)
 _CODE = np.zeros(128, np.int64)
 _CODE[np.frombuffer(_CHARS, np.uint8)] = np.arange(_N)
-#: Pseudo-counts for each pair of characters; random strings may hold any pair.
-_RANDOM_PRIOR, _ORDINARY_PRIOR = 100.0, 0.5
+#: Part of random strings, and of ordinary words, in which any character may follow any other.
+_FREE_RANDOM, _FREE_ORDINARY = 0.5, 0.1
+#: Pairs of belief that an ordinary word goes on as words do in general; few odd strings cannot outweigh them.
+_PRIOR_PAIRS = 1000.0
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -56,6 +58,8 @@ def _words(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[re.Ma
 
 
 def _pairs(word: str) -> np.ndarray:
+    """Successive characters of a word, as pair numbers; words in capitals count as lower case."""
+    word = word.lower() if word.isupper() else word
     codes = _CODE[np.frombuffer(word.encode("ascii"), np.uint8)]
     return codes[:-1] * _N + codes[1:]
 
@@ -84,11 +88,11 @@ def pair_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 def log_ratios(counts: np.ndarray) -> np.ndarray:
     """For each pair of characters, how much likelier the second follows the first in random words (log)."""
-    chances = []
-    for row, prior in ((counts[1], _RANDOM_PRIOR), (counts[0], _ORDINARY_PRIOR)):
-        table = row.reshape(_N, _N) + prior
-        chances.append(np.log(table / table.sum(axis=1, keepdims=True)))
-    return (chances[0] - chances[1]).ravel()
+    ordinary, random = (row.reshape(_N, _N) for row in counts)
+    overall = (ordinary.sum(axis=0) + 1) / (ordinary.sum() + _N)
+    ordinary = (ordinary + _PRIOR_PAIRS * overall) / (ordinary.sum(axis=1, keepdims=True) + _PRIOR_PAIRS)
+    random = (random + 1) / (random.sum(axis=1, keepdims=True) + _N)
+    return (np.log(_FREE_RANDOM / _N + (1 - _FREE_RANDOM) * random) - np.log(_FREE_ORDINARY / _N + (1 - _FREE_ORDINARY) * ordinary)).ravel()
 
 
 def find_secrets(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
