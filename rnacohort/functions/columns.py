@@ -54,7 +54,8 @@ def gene_version(c: Column | str) -> Column:
 
 def parse_censored_age(c: Column | str) -> Column:
     """``90+`` -> 90.0: drop every ``+``, trim, parse as a number; bad text gives NULL."""
-    return F.trim(F.regexp_replace(_col(c), "[+]", "")).try_cast("double")
+    text = F.trim(F.regexp_replace(_col(c), "[+]", ""))
+    return F.when(text.rlike(r"^-?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE]-?[0-9]+)?$"), text.try_cast("double"))
 
 
 def square(c: Column | str) -> Column:
@@ -73,10 +74,6 @@ def clamp_min(c: Column | str, floor: float = 0.0) -> Column:
     return F.when(c < F.lit(floor), F.lit(floor)).otherwise(c)
 
 
-def fill_missing(c: Column | str, value) -> Column:
-    return F.coalesce(_col(c), F.lit(value))
-
-
 def parse_bool_text(c: Column | str) -> Column:
     """``true``/``false`` in any case, ignoring surrounding spaces; other text gives NULL."""
     t = F.lower(F.trim(_col(c).cast("string")))
@@ -84,6 +81,13 @@ def parse_bool_text(c: Column | str) -> Column:
         F.lit(None).cast("boolean"))
 
 
-def is_in(c: Column | str, values: Iterable) -> Column:
-    """Membership that is false, not NULL, for a missing value (so negation keeps the row)."""
-    return F.coalesce(_col(c).isin(list(values)), F.lit(False))
+def in_order(cells: Column, size: Column | int) -> Column:
+    """Values of ``(position, value)`` cells as an array of ``size`` values; a position without a cell is NULL.
+
+    The missing positions are added and the array is sorted once.
+    """
+    positions = F.when(F.lit(size) > 0, F.sequence(F.lit(0), F.lit(size) - 1)).otherwise(F.array().cast("array<int>"))
+    absent = F.array_except(positions, F.transform(cells, lambda c: c["position"]))
+    # a cell's value with its position replaced keeps the struct's type
+    blank = F.transform(absent, lambda p: F.struct(p.alias("position"), F.get(cells, F.lit(-1))["value"].alias("value")))
+    return F.transform(F.array_sort(F.concat(cells, blank)), lambda c: c["value"])

@@ -29,6 +29,11 @@ def artifact_lineage_closure(spark: SparkSession, base_dir: str) -> DataFrame:
     return mf.lineage_closure(_manifest(spark, base_dir))
 
 
+def outdated_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current artifacts to rebuild, because something they rest on has a newer version."""
+    return mf.outdated(_manifest(spark, base_dir))
+
+
 def publish_with_lineage(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
     """Publish the table of current artifacts and record its lineage in a manifest copy.
 

@@ -15,20 +15,19 @@ their dot back only in delimited exports.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rnacohort.functions import codes
-from rnacohort.functions.columns import clamp_min, interaction_key, minutes_to_hours
+from rnacohort.functions.columns import clamp_min, interaction_key, minutes_to_hours, pad_id
 from rnacohort.functions.columns import parse_censored_age
 from rnacohort.operators import counts as cn
 from rnacohort.operators import specimens as sp
 from rnacohort.operators.records import lookup_attach, select_ordered
 from rnacohort.plans.donors import latest_donors, sequencing_apoe4
-from rnacohort.plans.matrix import COUNT_COLUMNS, excluded_matrix
-from rnacohort.plans.specimens import exclude_specimens, mayo_tissue, rosmap_batches
+from rnacohort.plans.matrix import COUNT_COLUMNS
+from rnacohort.plans.specimens import RESET_LIBRARY_BATCHES, exclude_specimens, mayo_tissue, rosmap_batches
+from rnacohort.sources.delimited import export_csv
 from rnacohort.sources.outputs import materialize, output_path, write_table
 from rnacohort.sources.tables import Tables
 
@@ -44,6 +43,16 @@ MSBB_UNCENSORED_COLUMNS = ["specimenID", "tissue", "sex", "race", "spanish", "et
 MAYO_COLUMNS = ["specimenID", "tissue", "diagnosis", "apoe4_allele", "sex", "flowcell", "pmi", "RIN", "RIN2",
                 "age_death", *QC4]
 
+# Columns of the complete ROSMAP table, in the order of the exported file.
+ROSMAP_EXPORT = [
+    "individualID", "specimenID", "projid", "study", "tissue", "diagnosis", "apoe_genotype", "apoe4_allele",
+    "Tissue_APOE4", "pmi", "braaksc", "ceradsc", "cogdx", "sex", "educ", "race", "spanish", "age_at_visit_max",
+    "age_first_ad_dx", "age_death", "RIN", "RIN2", "libraryBatch", "sequencingBatch", "data_contribution",
+    "final_batch", "libraryPrep", "readLength", "AlignmentSummaryMetrics_PCT_ADAPTER",
+    "AlignmentSummaryMetrics_PCT_PF_READS_ALIGNED", "AlignmentSummaryMetrics_PF_READS_ALIGNED",
+    "RnaSeqMetrics_MEDIAN_CV_COVERAGE", "RnaSeqMetrics_PCT_CODING_BASES", "RnaSeqMetrics_PCT_INTERGENIC_BASES",
+    "RnaSeqMetrics_PCT_INTRONIC_BASES", "RnaSeqMetrics_PCT_RIBOSOMAL_BASES"]
+
 # Covariates shared by every cohort, used for pooled and per-trait tables.
 COMMON_COLUMNS = ["specimenID", "individualID", "diagnosis", "sex", "apoe4_allele", "pmi", "RIN", "RIN2",
                   "age_death", *QC4]
@@ -52,13 +61,6 @@ COMMON_COLUMNS = ["specimenID", "individualID", "diagnosis", "sex", "apoe4_allel
 ROSMAP_TISSUES = ("DLPFC", "ACC", "PCC")
 
 
-@dataclass(frozen=True)
-class CohortDataset:
-    """A covariate table and the count matrix cut to the same specimens."""
-    covariates: DataFrame
-    counts: DataFrame
-
-
 class Inputs:
     """The cohort's input tables, read lazily once per job."""
 
@@ -71,9 +73,6 @@ class Inputs:
     def raw_counts(self) -> DataFrame:
         return self.t.gene_counts.select(*COUNT_COLUMNS)
 
-    def matrix(self) -> DataFrame:
-        return cn.count_matrix(self.raw_counts)
-
     def donors(self) -> DataFrame:
         return latest_donors(self.t.donors)
 
@@ -92,10 +91,15 @@ class Inputs:
         return best.withColumnRenamed("specimenID", "specimen_id").drop("run_id")
 
 
-def aligned_counts(matrix: DataFrame, covariates: DataFrame, key: str = "specimenID") -> DataFrame:
-    """The matrix cut to the covariate table's specimens."""
-    ids = covariates.select(F.col(key).alias("specimen_id")).distinct()
-    return cn.align_matrix(matrix, ids).select("specimen_id", "feature", "count")
+def cohort_counts(inp: Inputs, specimens: DataFrame, key: str = "specimenID", alias_cer: bool = False) -> DataFrame:
+    """The count matrix of the given specimens; the raw counts are cut before anything is shuffled.
+
+    With ``alias_cer`` counted IDs are repaired (``_CER`` -> ``_CBE``) to match.
+    """
+    name = sp.cer_to_cbe("specimen_id") if alias_cer else F.col("specimen_id")
+    ids = specimens.select(F.col(key).alias("_wanted")).distinct()
+    raw = inp.raw_counts
+    return cn.count_matrix(raw.join(ids, name == F.col("_wanted"), "left_semi")).withColumn("specimen_id", name)
 
 
 # ---------------------------------------------------------------------------
@@ -105,15 +109,16 @@ def aligned_counts(matrix: DataFrame, covariates: DataFrame, key: str = "specime
 def rosmap_covariates(inp: Inputs, true_ages: bool = True) -> DataFrame:
     """ROSMAP modelling covariates (one row per specimen).
 
-    Specimens: RNA-seq rows of the study's three brain regions with no
-    exclusion flag and a donor.  Joined (inner) to assays, QC metrics and the
+    Specimens: RNA-seq rows of the study's three brain regions, or of a tissue
+    without a code, with no exclusion flag and a donor.  Joined (inner) to assays, QC metrics and the
     donors' latest clinical records; requires APOE4 dosage, pmi and RIN; then
     investigator exclusion lists are applied.  With ``true_ages`` the age of
     death is the true age (NULL when unknown), else the censored number.
     """
     s = (sp.rnaseq_specimens(inp.t.specimen_meta)
          .where((F.col("study") == "ROSMAP") & F.col("exclude").isNull()
-                & F.col("tissue_code").isin(*ROSMAP_TISSUES) & F.col("individual_id").isNotNull())
+                & (F.col("tissue_code").isNull() | F.col("tissue_code").isin(*ROSMAP_TISSUES))
+                & F.col("individual_id").isNotNull())
          .select("specimen_id", "individual_id", F.col("tissue_code").alias("tissue"), "notes"))
     d = inp.donors().where(F.col("study") == "ROSMAP").select(
         "individual_id", codes.rosmap_diagnosis().alias("diagnosis"), "race", "spanish",
@@ -130,11 +135,6 @@ def rosmap_covariates(inp: Inputs, true_ages: bool = True) -> DataFrame:
                     *[c for c in ROSMAP_COLUMNS[2:]])
 
 
-def build_rosmap(inp: Inputs) -> CohortDataset:
-    cov = rosmap_covariates(inp)
-    return CohortDataset(cov, aligned_counts(inp.matrix(), cov))
-
-
 # ---------------------------------------------------------------------------
 # MSBB
 
@@ -150,8 +150,8 @@ def msbb_covariates(inp: Inputs, true_ages: bool = False) -> DataFrame:
     Specimens: counted RNA-seq rows with an explicit false exclusion flag;
     tissue from the Brodmann area.  Clinical recodes: CERAD to the ROSMAP
     scale, race code book, diagnosis from Braak, CERAD and CDR, APOE4 from
-    sequencing calls, pmi from minutes to hours.  Exclusion lists are not
-    applied here; they apply to the per-tissue outputs.
+    sequencing calls, pmi from minutes to hours.  Specimens on the investigator
+    exclusion lists are left out.
     """
     s = (sp.rnaseq_specimens(inp.t.specimen_meta)
          .where((F.col("study") == "MSBB") & F.coalesce(F.col("exclude") == F.lit(False), F.lit(False)))
@@ -172,6 +172,7 @@ def msbb_covariates(inp: Inputs, true_ages: bool = False) -> DataFrame:
         ages = inp.t.true_ages.select("individual_id", F.col("age_death").alias("_true_age"))
         d = d.join(ages, "individual_id", "left").withColumn("age_death", F.col("_true_age")).drop("_true_age")
     j = (s.join(inp.assays(), "specimen_id").join(d, "individual_id").join(inp.qc(), "specimen_id"))
+    j = exclude_specimens(j, inp.t.sample_exclusions)
     j = j.withColumns({"Tissue_APOE4": interaction_key(["tissue", "apoe4_allele"], "."),
                        "sequencingBatch": F.col("sequencing_batch")})
     return j.select(F.col("specimen_id").alias("specimenID"), F.col("individual_id").alias("individualID"),
@@ -183,11 +184,6 @@ def msbb_uncensored(inp: Inputs) -> DataFrame:
     return msbb_covariates(inp, true_ages=True).where(F.col("tissue").isNotNull()).select(*MSBB_UNCENSORED_COLUMNS)
 
 
-def build_msbb(inp: Inputs) -> CohortDataset:
-    cov = msbb_covariates(inp)
-    return CohortDataset(cov, aligned_counts(inp.matrix(), cov))
-
-
 # ---------------------------------------------------------------------------
 # MAYO
 
@@ -234,7 +230,7 @@ def mayo_observed(inp: Inputs) -> DataFrame:
     return mayo_project(j, clamp_min("pmi", 0.0), F.col("flowcell"))
 
 
-def build_mayo(inp: Inputs, imputed: DataFrame | None) -> CohortDataset:
+def mayo_covariates(inp: Inputs, imputed: DataFrame | None) -> DataFrame:
     """MAYO covariates with pmi imputed before the filters; exclusions after imputation.
 
     ``imputed`` holds ``(individual_id, pmi)`` (observed or predicted, clamped);
@@ -247,9 +243,7 @@ def build_mayo(inp: Inputs, imputed: DataFrame | None) -> CohortDataset:
         j = (j.join(imp, "individual_id", "left")
              .withColumn("pmi", F.coalesce(F.col("_imputed"), F.col("pmi"))).drop("_imputed"))
     j = exclude_specimens(mayo_required(j), inp.t.sample_exclusions)
-    cov = mayo_project(j, clamp_min("pmi", 0.0), interaction_key(["flowcell", "specimen_id_source"], "."))
-    matrix = excluded_matrix(inp.matrix(), inp.t.sample_exclusions)
-    return CohortDataset(cov, aligned_counts(matrix, cov))
+    return mayo_project(j, clamp_min("pmi", 0.0), interaction_key(["flowcell", "specimen_id_source"], "."))
 
 
 # ---------------------------------------------------------------------------
@@ -275,29 +269,59 @@ def covariates_with_metrics(inp: Inputs, cov: DataFrame, alias_cer: bool = False
     return full, cleaned
 
 
-def _publish(spark: SparkSession, ds: CohortDataset, name: str, dest: str | None,
-             inp: Inputs | None = None, alias_cer: bool = False) -> DataFrame:
+def _publish(spark: SparkSession, inp: Inputs, covariates: DataFrame, name: str, dest: str | None,
+             metrics: bool = True, alias_cer: bool = False) -> DataFrame:
+    """Write the covariates, then their metric tables and the counts of the same specimens."""
     root = dest or output_path(spark, name)
-    cov = materialize(spark, ds.covariates, name, dest=f"{root}/covariates")
-    if inp is not None:
+    cov = materialize(spark, covariates, name, dest=f"{root}/covariates")
+    if metrics:
         full, cleaned = covariates_with_metrics(inp, cov, alias_cer)
         write_table(full, f"{root}/covariates_full")
         write_table(cleaned, f"{root}/covariates_cleaned")
-    write_table(ds.counts.repartitionByRange("specimen_id", "feature"), f"{root}/counts")
+    counts = cohort_counts(inp, cov, alias_cer=alias_cer).select("specimen_id", "feature", "count")
+    write_table(counts.repartitionByRange("specimen_id", "feature"), f"{root}/counts")
     return cov
 
 
 def harmonize_rosmap(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
     """ROSMAP covariates (true ages) written with the count matrix cut to the same specimens."""
     inp = Inputs(spark, base_dir)
-    return _publish(spark, build_rosmap(inp), "rosmap", dest, inp).select(*ROSMAP_COLUMNS)
+    return _publish(spark, inp, rosmap_covariates(inp), "rosmap", dest).select(*ROSMAP_COLUMNS)
+
+
+def rosmap_full_table(inp: Inputs, covariates: DataFrame) -> DataFrame:
+    """ROSMAP's modelling covariates completed with clinical, library and metric columns."""
+    donors = inp.donors().where(F.col("study") == "ROSMAP").select(
+        F.col("individual_id").alias("individualID"), pad_id("projid").alias("projid"), "study", "apoe_genotype",
+        F.col("braak").alias("braaksc"), F.col("cerad").alias("ceradsc"), "cogdx", "educ")
+    ages = inp.t.true_ages.select(F.col("individual_id").alias("individualID"), "age_at_visit_max", "age_first_ad_dx")
+    notes = sp.rnaseq_specimens(inp.t.specimen_meta).select(F.col("specimen_id").alias("specimenID"), "notes")
+    library = sp.clean_assays(inp.t.assay_meta).select(
+        F.col("specimen_id").alias("specimenID"), "library_batch", "sequencing_batch",
+        F.col("library_prep").alias("libraryPrep"), F.col("read_length").alias("readLength"))
+    qc = sp.best_qc_per_specimen(sp.normalize_qc(inp.t.qc_metrics), key="specimenID")
+    metrics = qc.select("specimenID", *[c for c in ROSMAP_EXPORT if c in qc.columns and c not in covariates.columns])
+    full = (covariates.join(donors, "individualID").join(ages, "individualID", "left").join(notes, "specimenID", "left")
+            .join(library, "specimenID", "left").join(metrics, "specimenID", "left"))
+    reset = F.col("library_batch").isin(*RESET_LIBRARY_BATCHES)
+    return rosmap_batches(full.drop("final_batch")).withColumns({
+        "libraryBatch": F.when(reset, F.lit("9")).otherwise(F.col("library_batch")),
+        "sequencingBatch": F.col("sequencing_batch"),
+        "Tissue_APOE4": interaction_key(["tissue", "apoe4_allele"], ".")}).select(*ROSMAP_EXPORT)
+
+
+def export_rosmap_covariates(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
+    """The complete ROSMAP covariate table, written as comma-separated text and read back."""
+    inp = Inputs(spark, base_dir)
+    covariates = materialize(spark, rosmap_covariates(inp), "rosmap")
+    return export_csv(rosmap_full_table(inp, covariates), dest or output_path(spark, "rosmap_csv"))
 
 
 def harmonize_msbb(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
     """MSBB censored covariates and aligned counts; the uncensored table is written beside them."""
     inp = Inputs(spark, base_dir)
     root = dest or output_path(spark, "msbb")
-    cov = _publish(spark, build_msbb(inp), "msbb", root, inp)
+    cov = _publish(spark, inp, msbb_covariates(inp), "msbb", root)
     write_table(msbb_uncensored(inp), f"{root}/covariates_uncensored")
     return cov.select(*MSBB_COLUMNS)
 
@@ -305,16 +329,14 @@ def harmonize_msbb(spark: SparkSession, base_dir: str, dest: str | None = None)
 def harmonize_mayo(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
     """MAYO covariates with missing pmi imputed from panel expression, and aligned counts."""
     inp = Inputs(spark, base_dir)
-    ds = build_mayo(inp, _imputed_pmi(spark, base_dir))
-    return _publish(spark, ds, "mayo", dest, inp, alias_cer=True).select(*MAYO_COLUMNS)
+    cov = mayo_covariates(inp, _imputed_pmi(spark, base_dir))
+    return _publish(spark, inp, cov, "mayo", dest, alias_cer=True).select(*MAYO_COLUMNS)
 
 
 def mayo_covariates_observed(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
     """MAYO covariates with observed pmi, written with the count matrix cut to the same specimens."""
     inp = Inputs(spark, base_dir)
-    cov = mayo_observed(inp)
-    matrix = excluded_matrix(inp.matrix(), inp.t.sample_exclusions)
-    return _publish(spark, CohortDataset(cov, aligned_counts(matrix, cov)), "mayo_observed", dest) \
+    return _publish(spark, inp, mayo_observed(inp), "mayo_observed", dest, metrics=False, alias_cer=True) \
         .select(*MAYO_COLUMNS)
 
 
@@ -322,8 +344,8 @@ def cohort_age_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each cohort's common covariates twice: ``censored`` ages and ``uncensored`` (true) ages.
 
     Both views are written to separate folders; the returned table stacks
-    them with a ``view`` column.  MAYO has no true-age source, so it appears
-    in the censored view only.
+    them with a ``view`` column.  An age without a true value is missing in the
+    uncensored view, as for all MAYO donors, who have no true-age source.
     """
     inp = Inputs(spark, base_dir)
     cols = ["specimenID", "individualID", "study", "tissue", "diagnosis", "sex", "pmi", "RIN", "age_death"]
@@ -332,7 +354,10 @@ def cohort_age_views(spark: SparkSession, base_dir: str) -> DataFrame:
                 .unionByName(_mayo_with_donor(inp).select(*cols)))
     uncensored = (rosmap_covariates(inp, true_ages=True).withColumn("study", F.lit("ROSMAP")).select(*cols)
                   .unionByName(msbb_covariates(inp, true_ages=True).withColumn("study", F.lit("MSBB"))
-                               .select(*cols)))
+                               .select(*cols))
+                  .unionByName(_mayo_with_donor(inp).drop("age_death").join(
+                      inp.t.true_ages.select(F.col("individual_id").alias("individualID"), "age_death"), "individualID", "left")
+                      .select(*cols)))
     root = output_path(spark, "age_views")
     write_table(censored, f"{root}/censored", partition_by=("study",))
     write_table(uncensored, f"{root}/uncensored", partition_by=("study",))
@@ -355,14 +380,10 @@ def _mayo_with_donor(inp: Inputs, covariates: DataFrame | None = None) -> DataFr
 
 def _traits_long(cov: DataFrame, traits: dict[str, Column], study: str) -> DataFrame:
     """One row per specimen and trait (``trait_value`` may be NULL), plus a no-trait row."""
-    rows = [cov.select(*COMMON_COLUMNS, "tissue", F.lit(name).alias("trait"), expr.cast("double").alias("trait_value"))
-            for name, expr in traits.items()]
-    rows.append(cov.select(*COMMON_COLUMNS, "tissue", F.lit("none").alias("trait"),
-                           F.lit(None).cast("double").alias("trait_value")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.withColumn("study", F.lit(study))
+    pairs = [F.struct(F.lit(name).alias("trait"), value.cast("double").alias("trait_value"))
+             for name, value in [*traits.items(), ("none", F.lit(None))]]
+    return cov.where(F.col("tissue").isNotNull()).select(
+        F.lit(study).alias("study"), *COMMON_COLUMNS, "tissue", F.inline(F.array(*pairs)))
 
 
 def _complete(df: DataFrame, require_no_trait: bool) -> DataFrame:
@@ -392,12 +413,11 @@ def trait_subsets_long(inp: Inputs, mayo_pmi: DataFrame | None = None) -> DataFr
     ros = rosmap_covariates(inp).join(ros_d, "individualID", "left").where(F.col("RIN") >= 5)
     ros = _complete(_traits_long(ros, {"braaksc": F.col("braak"), "ceradsc": F.col("cerad"),
                                        "cogdx": F.col("cogdx")}, "ROSMAP"), False)
-    msbb = exclude_specimens(msbb_covariates(inp), inp.t.sample_exclusions, key="specimenID")
-    msbb = _complete(_traits_long(msbb, {"braaksc": F.col("braaksc"), "ceradsc": F.col("ceradsc"),
+    msbb = _complete(_traits_long(msbb_covariates(inp), {"braaksc": F.col("braaksc"), "ceradsc": F.col("ceradsc"),
                                          "cogdx": F.col("CDR")}, "MSBB"), True)
     mayo_d = donors.where(F.col("study") == "MAYO").select(
         F.col("individual_id").alias("individualID"), "braak", "thal")
-    mayo_cov = build_mayo(inp, mayo_pmi).covariates if mayo_pmi is not None else None
+    mayo_cov = mayo_covariates(inp, mayo_pmi) if mayo_pmi is not None else None
     mayo = _mayo_with_donor(inp, mayo_cov).join(mayo_d, "individualID", "left")
     mayo = _complete(_traits_long(mayo, {"braaksc": F.col("braak"), "thal": F.col("thal")}, "MAYO"), False)
     cols = ["study", "tissue", "trait", *COMMON_COLUMNS, "trait_value"]
@@ -409,15 +429,24 @@ def _imputed_pmi(spark: SparkSession, base_dir: str) -> DataFrame:
     return impute_pmi(spark, base_dir).select("individual_id", "pmi")
 
 
-def trait_subsets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per cohort, tissue and trait: complete-case covariates (counts are cut per subset on write)."""
-    return trait_subsets_long(Inputs(spark, base_dir), _imputed_pmi(spark, base_dir))
+def subset_counts(inp: Inputs, subsets: DataFrame, by: list[str]) -> DataFrame:
+    """The subsets' counts, fanned out to every subset that holds the specimen (one join, no per-subset loop)."""
+    keys = subsets.select(F.col("specimenID").alias("specimen_id"), *by).distinct()
+    return cohort_counts(inp, subsets, alias_cer=True).join(keys, "specimen_id")
 
 
-def subset_counts(matrix: DataFrame, subsets: DataFrame, by: list[str]) -> DataFrame:
-    """The matrix fanned out to every subset holding the specimen (one join, no per-subset loop)."""
-    keys = subsets.select(F.col("specimenID").alias("specimen_id"), *by).distinct()
-    return matrix.join(keys, "specimen_id")
+def _write_subsets(spark: SparkSession, base_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Covariates and counts of every (cohort, tissue, trait) subset, each written to its own partition."""
+    inp, by = Inputs(spark, base_dir), ["study", "tissue", "trait"]
+    cov = materialize(spark, trait_subsets_long(inp, _imputed_pmi(spark, base_dir)), "trait_subsets", by, f"{root}/covariates")
+    write_table(subset_counts(inp, cov, by).repartition(*by, "feature"), f"{root}/counts", partition_by=by)
+    return cov, spark.read.parquet(f"{root}/counts")
+
+
+def trait_subsets(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
+    """Complete-case covariates per cohort, tissue and trait, written with the counts of the same specimens."""
+    cov, _ = _write_subsets(spark, base_dir, dest or output_path(spark, "trait_subsets"))
+    return cov.select("study", "tissue", "trait", *COMMON_COLUMNS, "trait_value")
 
 
 def write_trait_partitions(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
@@ -426,16 +455,10 @@ def write_trait_partitions(spark: SparkSession, base_dir: str, dest: str | None
     The tissue is a partition folder, not a column in the files.  Returns one
     row per written partition with its specimen and count-row totals.
     """
-    inp = Inputs(spark, base_dir)
-    root = dest or output_path(spark, "trait_partitions")
     by = ["study", "tissue", "trait"]
-    subsets = trait_subsets_long(inp, _imputed_pmi(spark, base_dir))
-    write_table(subsets, f"{root}/covariates", partition_by=by)
-    cov = spark.read.parquet(f"{root}/covariates")
-    counts = subset_counts(excluded_matrix(inp.matrix(), inp.t.sample_exclusions), cov, by)
-    write_table(counts.repartition(*by, "feature"), f"{root}/counts", partition_by=by)
-    written = spark.read.parquet(f"{root}/counts").groupBy(*by).agg(F.count("*").alias("count_rows"))
+    cov, counts = _write_subsets(spark, base_dir, dest or output_path(spark, "trait_partitions"))
     specimens = cov.groupBy(*by).agg(F.count("*").alias("specimens"))
+    written = counts.groupBy(*by).agg(F.count("*").alias("count_rows"))
     return specimens.join(written, by, "left").select(*by, "specimens", F.coalesce("count_rows", F.lit(0))
                                                       .alias("count_rows"))
 
@@ -454,6 +477,5 @@ def pool_trait_dataset(spark: SparkSession, base_dir: str, dest: str | None = No
     pooled = lookup_attach(subsets, lookup, "specimenID", ["individualID"])
     root = dest or output_path(spark, "pooled_traits")
     pooled = materialize(spark, pooled, "pooled_traits", partition_by=("study", "trait"), dest=f"{root}/covariates")
-    counts = subset_counts(excluded_matrix(inp.matrix(), inp.t.sample_exclusions), pooled, ["study", "trait"])
-    write_table(counts, f"{root}/counts", partition_by=("study", "trait"))
+    write_table(subset_counts(inp, pooled, ["study", "trait"]), f"{root}/counts", partition_by=("study", "trait"))
     return pooled.select("study", "trait", "tissue", *COMMON_COLUMNS, "trait_value")

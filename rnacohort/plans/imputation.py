@@ -48,9 +48,10 @@ def _design(spark: SparkSession, base_dir: str, panel_only: bool, cache: bool =
     if panel_only:
         feats = im.panel_features(feats, Tables(spark, base_dir).gene_panel)
     genes = im.gene_order(feats)
-    chosen = spark.createDataFrame([(g,) for g in genes], "feature string")
-    means = im.donor_means(values, samples, chosen)
-    return im.assemble(means, genes), genes, values
+    chosen = spark.createDataFrame([(g, i) for i, g in enumerate(genes)], "feature string, position int")
+    means = im.donor_means(values, samples, chosen.select("feature"))
+    donors = samples.join(present, "specimen_id", "left_semi")
+    return im.assemble(means, chosen, donors), genes, values
 
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:

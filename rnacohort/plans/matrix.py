@@ -88,32 +88,31 @@ def coded_samples(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_counts(spark: SparkSession, raw: DataFrame, dest: str) -> DataFrame:
     """Load raw deliveries into the clean count table at ``dest``, partitioned by run.
 
-    Restartable and idempotent.  A progress table beside the data records,
-    per committed run, the greatest ``delivered_at`` ingested.  A run is
-    (re)processed when it is new or has later deliveries than recorded; its
-    partition is rewritten whole with dynamic partition overwrite, so a run
+    Restartable and idempotent.  A progress table beside the data lists every
+    delivery of the committed runs with its row count.  A run is (re)processed
+    when any of its deliveries is not listed like that, whatever its timestamp;
+    its partition is rewritten whole with dynamic partition overwrite, so a run
     interrupted mid-write is replaced on restart instead of doubled, and a
     finished run is never rewritten.  Progress rows are appended only after
     the data commit.
     """
     require_non_null(raw, "gene_counts")
     progress_path = dest.rstrip("/") + "_progress"
-    latest_raw = raw.groupBy("run_id").agg(F.max("delivered_at").alias("through"))
+    delivery = [*cn.DELIVERY_KEY, "delivered_at"]
+    arrived = raw.groupBy(*delivery).agg(F.count("*").alias("rows"))
     try:
-        done = spark.read.parquet(progress_path).groupBy("run_id").agg(F.max("through").alias("_done"))
-        todo = (latest_raw.join(done, "run_id", "left")
-                .where(F.col("_done").isNull() | (F.col("through") > F.col("_done")))
-                .select("run_id", "through"))
+        done = spark.read.parquet(progress_path).groupBy(*delivery).agg(F.max_by("rows", "committed_at").alias("rows"))
+        runs = arrived.join(done, [*delivery, "rows"], "left_anti").select("run_id").distinct()
+        arrived = arrived.join(runs, "run_id", "left_semi")
     except AnalysisException:  # no progress table yet: first load
-        todo = latest_raw
-    todo = todo.cache()
-    if todo.take(1):
-        batch = raw.join(todo.select("run_id"), "run_id", "left_semi")
-        clean = cn.clean_counts(batch, partition_by=("run_id", "specimen_id"))
-        write_table(clean, dest, partition_by=("run_id",), mode="overwrite", dynamic=True)
+        pass
+    todo = materialize(spark, arrived, "arrived_deliveries")
+    if not todo.isEmpty():
+        batch = raw.join(todo.select("run_id").distinct(), "run_id", "left_semi")
+        clean = cn.clean_counts(batch, partition_by=cn.DELIVERY_KEY)
+        write_table(clean.hint("rebalance", "run_id"), dest, partition_by=("run_id",), mode="overwrite", dynamic=True)
         write_table(todo.withColumn("committed_at", F.current_timestamp()), progress_path, mode="append")
-    todo.unpersist()
-    return spark.read.parquet(dest).select(*COUNT_COLUMNS)
+    return spark.read.schema(raw.schema).parquet(dest).select(*COUNT_COLUMNS)
 
 
 def ingest_gene_counts(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
@@ -157,8 +156,8 @@ def specimen_library_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 def count_validation_report(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:
     """Completeness checks per clean delivery; incomplete deliveries are also written apart."""
     raw = _counts(spark, base_dir)
-    report = cn.count_validation_report(cn.clean_counts(raw, partition_by=("run_id", "specimen_id")),
-                                        features=cn.latest_rows(raw))
+    latest = cn.latest_rows(raw)
+    report = cn.count_validation_report(latest.repartition(*cn.DELIVERY_KEY).distinct(), features=latest)
     full = materialize(spark, report, "count_validation", dest=dest)
     write_table(full.where(~F.col("complete")), (dest or output_path(spark, "count_validation")) + "_incomplete")
     return full
@@ -190,7 +189,7 @@ def align_matrix(spark: SparkSession, base_dir: str, report_dest: str | None = N
     m = matrix_of(spark, base_dir)
     s = (Tables(spark, base_dir).specimen_meta
          .where((F.col("assay") == RNASEQ) & F.col("individual_id").isNotNull()).select("specimen_id"))
-    write_table(cn.alignment_report(m, s), report_dest or output_path(spark, "alignment_report"))
+    write_table(cn.alignment_report(present_specimens(spark, base_dir), s), report_dest or output_path(spark, "alignment_report"))
     return cn.align_matrix(m, s).select("specimen_id", "feature", "count")
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from rnacohort.functions.columns import gene_id
 from rnacohort.plans.donors import latest_donors, sex_col
-from rnacohort.plans.matrix import matrix_of, rnaseq_samples
+from rnacohort.operators.specimens import RNASEQ
+from rnacohort.plans.matrix import matrix_of, rnaseq_samples, values_of
 from rnacohort.sources.tables import Tables
 
 
@@ -37,8 +38,8 @@ def sex_chromosome_scores(matrix: DataFrame, annotation: DataFrame) -> DataFrame
         F.sum(F.when(F.col("chromosome_name") == "Y", F.col("count")).otherwise(0)).alias("_y"),
         F.sum(F.when(F.col("chromosome_name") == "X", F.col("count")).otherwise(0)).alias("_x"))
     return per.select("specimen_id", "library",
-                      (F.col("_y") * 1e6 / F.col("library")).alias("y_cpm"),
-                      (F.col("_x") * 1e6 / F.col("library")).alias("x_cpm"))
+                      F.try_divide(F.col("_y") * 1e6, F.col("library")).alias("y_cpm"),
+                      F.try_divide(F.col("_x") * 1e6, F.col("library")).alias("x_cpm"))
 
 
 def sex_mismatch_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,3 +61,29 @@ def sex_mismatch_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
         "specimen_id", "individual_id", "study", "recorded_sex", "predicted_sex", "y_cpm", "x_cpm",
         "female_median", "male_median",
         F.coalesce(F.col("predicted_sex") != F.col("recorded_sex"), F.lit(False)).alias("candidate"))
+
+
+def outlier_scores(values: DataFrame, samples: DataFrame) -> DataFrame:
+    """How closely each specimen follows the mean profile of its study and tissue.
+
+    ``similarity`` is the correlation with the profile over the specimen's
+    features, ``z`` its distance from the group's mean in standard deviations
+    (NULL for groups of fewer than three); low values mark outliers.
+    """
+    group = ["study", "tissue"]
+    tagged = values.join(samples, "specimen_id")
+    profile = tagged.groupBy(*group, "feature").agg(F.avg("value").alias("typical"))
+    similar = tagged.join(profile, [*group, "feature"]).groupBy("specimen_id", *group).agg(
+        F.corr("value", "typical").alias("similarity"))
+    similar = similar.withColumn("similarity", F.nanvl("similarity", F.lit(None).cast("double")))
+    spread = similar.groupBy(*group).agg(F.avg("similarity").alias("_mean"), F.stddev_samp("similarity").alias("_sd"),
+                                         F.count("*").alias("_n"))
+    z = F.when(F.col("_n") >= 3, F.try_divide(F.col("similarity") - F.col("_mean"), F.col("_sd")))
+    return similar.join(spread, group).select("specimen_id", *group, "similarity", z.alias("z"))
+
+
+def expression_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outlier score of every counted RNA-seq specimen, the pooled reference included."""
+    samples = Tables(spark, base_dir).specimen_meta.where(F.col("assay") == RNASEQ).select(
+        "specimen_id", "study", F.lower(F.trim("tissue")).alias("tissue"))
+    return outlier_scores(values_of(spark, base_dir, samples), samples)

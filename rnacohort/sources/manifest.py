@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def lineage_edges(manifest: DataFrame) -> DataFrame:
     return edges.join(known, "ancestor_id", "left_semi").select("artifact_id", "ancestor_id").distinct()
 
 
-def lineage_closure(manifest: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def lineage_closure(manifest: DataFrame) -> DataFrame:
     """Every ``(artifact_id, ancestor_id)`` reachable by one or more edges, with the
     length of the shortest path as ``depth``.
 
@@ -91,7 +92,7 @@ def lineage_closure(manifest: DataFrame, max_rounds: int = 1000) -> DataFrame:
     edges = lineage_edges(manifest).cache()
     reached = edges.withColumn("depth", F.lit(1)).checkpoint()
     frontier = reached
-    for depth in range(2, max_rounds + 1):
+    for depth in count(2):
         step = (frontier.select("artifact_id", F.col("ancestor_id").alias("_via"))
                 .join(edges.withColumnRenamed("artifact_id", "_via"), "_via")
                 .select("artifact_id", "ancestor_id").distinct())
@@ -105,6 +106,19 @@ def lineage_closure(manifest: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return reached.select("artifact_id", "ancestor_id", F.col("depth").cast("int"))
 
 
+def outdated(manifest: DataFrame) -> DataFrame:
+    """Current artifacts that rest on a replaced one, directly or through others.
+
+    ``(artifact_id, parent_id, name, replaced_inputs, direct)``; ``direct``
+    tells whether one of its own inputs was replaced.
+    """
+    current = resolve_current(manifest).select("artifact_id", "parent_id", "name")
+    replaced = manifest.join(current, "artifact_id", "left_anti").select(F.col("artifact_id").alias("ancestor_id"))
+    return (lineage_closure(manifest).join(replaced, "ancestor_id", "left_semi").groupBy("artifact_id")
+            .agg(F.count_distinct("ancestor_id").alias("replaced_inputs"), (F.min("depth") == 1).alias("direct"))
+            .join(current, "artifact_id").select("artifact_id", "parent_id", "name", "replaced_inputs", "direct"))
+
+
 def _tag_array(annotations: Mapping[str, Sequence[str]] | None):
     entries = [F.struct(F.lit(k).alias("key"), F.array(*[F.lit(v) for v in vals]).cast("array<string>")
                         .alias("values")) for k, vals in (annotations or {}).items()]

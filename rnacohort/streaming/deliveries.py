@@ -1,8 +1,7 @@
 """Incremental jobs over count deliveries as they arrive.
 
-Both jobs read the count deliveries with Structured Streaming, keep their
-state in the stream's checkpoint and write through ``foreachBatch`` to an
-upserted table:
+Both jobs read the count deliveries with Structured Streaming and write through
+``foreachBatch`` to an upserted table:
 
 * each micro-batch's changed rows are written to ``<dest>/updates/batch_id=N``
   with overwrite, so replaying a batch after a failure rewrites the same folder
@@ -10,23 +9,19 @@ upserted table:
 * readers resolve the table by taking, per key, the row of the greatest
   ``batch_id`` (``current_table``).
 
-Late data is never dropped: no watermark evicts state, because a delivery may
-arrive months after its run.  State is therefore kept per key, and sized by
-keys rather than rows: per run-and-specimen pair the feature set of its latest
-delivery (bounded by the gene count), and per delivery a single counter.
+Late data is never dropped, because a delivery may arrive months after its run.
+For the totals, each batch's rows are stored by run, and only the pairs a batch
+touches are computed anew; the daily counts keep one counter per delivery.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rnacohort.operators import counts as cn
 from rnacohort.session import shared_dir
 from rnacohort.sources.tables import TABLE_SCHEMAS, table_path
 
@@ -37,12 +32,6 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("latest_delivered_at", T.TimestampType()), T.StructField("deliveries", T.LongType()),
     T.StructField("library_size", T.LongType()), T.StructField("n_features", T.LongType())])
 
-# Per pair: latest delivery (epoch microseconds), every delivery seen, the
-# features of the latest delivery and its running library size.
-TOTALS_STATE = T.StructType([
-    T.StructField("latest", T.LongType()), T.StructField("seen", T.ArrayType(T.LongType())),
-    T.StructField("features", T.ArrayType(T.StringType())), T.StructField("library", T.LongType())])
-
 
 def _source_glob(spark: SparkSession, source: str) -> tuple[str, str | None]:
     """A stream source path: a folder as is; a single file as a glob below its folder."""
@@ -94,30 +83,30 @@ def current_table(spark: SparkSession, dest: str, key: list[str], schema: T.Stru
     return best.select(*key, *[F.col("_row")[c].alias(c) for c in rest])
 
 
-def _update_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new rows of one pair into its state and emit the pair's current totals."""
-    if state.exists:
-        latest, seen, features, library = state.get
-        seen = set(seen)
-        features = set(features)
-    else:
-        latest, seen, features, library = None, set(), set(), 0
-    for pdf in batches:
-        stamps = pd.to_datetime(pdf["delivered_at"], utc=True).astype("int64") // 1000
-        pdf = pdf.assign(_t=stamps.to_numpy())
-        seen.update(int(t) for t in pdf["_t"].unique())
-        newest = int(pdf["_t"].max())
-        if latest is None or newest > latest:
-            latest, features, library = newest, set(), 0
-        rows = pdf[pdf["_t"] == latest].drop_duplicates(subset=["feature"])
-        rows = rows[~rows["feature"].isin(features)]
-        features.update(rows["feature"].tolist())
-        library += int(rows.loc[~rows["feature"].str.startswith("N_"), "count"].sum())
-    state.update((latest, sorted(seen), sorted(features), library))
-    yield pd.DataFrame({
-        "run_id": [key[0]], "specimen_id": [key[1]],
-        "latest_delivered_at": [pd.Timestamp(latest * 1000, tz="UTC")],
-        "deliveries": [len(seen)], "library_size": [library], "n_features": [len(features)]})
+def _totals(rows: DataFrame) -> DataFrame:
+    """Totals of the latest delivery of every pair in ``rows``, which hold all its deliveries."""
+    pair = list(cn.DELIVERY_KEY)
+    deliveries = rows.groupBy(*pair).agg(F.count_distinct("delivered_at").alias("deliveries"))
+    latest = cn.clean_counts(rows, partition_by=cn.DELIVERY_KEY).groupBy(*pair).agg(
+        F.max("delivered_at").alias("latest_delivered_at"),
+        F.sum(F.when(F.col("feature").startswith("N_"), 0).otherwise(F.col("count"))).alias("library_size"),
+        F.count("feature").alias("n_features"))
+    return latest.join(deliveries, pair).select(*TOTALS_SCHEMA.fieldNames())
+
+
+def _totals_sink(dest: str):
+    """Store each micro-batch's rows by run, then renew the totals of the pairs it touched."""
+    upsert = _upsert_sink(dest)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{dest}/rows/batch_id={batch_id}")
+        stored = spark.read.schema(T.StructType([*COUNT_SCHEMA.fields, T.StructField("batch_id", T.LongType())]))
+        rows = stored.parquet(f"{dest}/rows").where(F.col("batch_id") <= batch_id)
+        touched = rows.where(F.col("batch_id") == batch_id).select(*cn.DELIVERY_KEY).distinct()
+        upsert(_totals(rows.join(touched, list(cn.DELIVERY_KEY), "left_semi")), batch_id)
+
+    return write
 
 
 def run_delivery_totals(spark: SparkSession, source: str, dest: str, checkpoint: str) -> DataFrame:
@@ -126,12 +115,9 @@ def run_delivery_totals(spark: SparkSession, source: str, dest: str, checkpoint:
     Calling it again with the same ``checkpoint`` and ``dest`` resumes where the
     previous run stopped: committed batches are neither lost nor doubled.
     """
-    stream = count_stream(spark, source)
-    totals = stream.groupBy("run_id", "specimen_id").applyInPandasWithState(
-        _update_totals, TOTALS_SCHEMA, TOTALS_STATE, "update", GroupStateTimeout.NoTimeout)
-    query = (totals.writeStream.outputMode("update")
+    query = (count_stream(spark, source).writeStream
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(_upsert_sink(dest))
+             .foreachBatch(_totals_sink(dest))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return current_table(spark, dest, ["run_id", "specimen_id"], TOTALS_SCHEMA)
