@@ -20,7 +20,7 @@ from rnacohort.sources.outputs import materialize
 from rnacohort.sources.tables import Tables
 
 DEFAULT_FOLDS = 10
-DEFAULT_LAMBDAS = 8
+DEFAULT_LAMBDAS = 100
 
 
 def _mayo_samples(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,10 +96,10 @@ def _fit_pmi_model(spark: SparkSession, base_dir: str, folds: int = DEFAULT_FOLD
 def lasso_cv_pmi(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cross-validation path: mean squared error per penalty and the chosen one."""
     fit, _ = _fit_pmi_model(spark, base_dir)
-    rows = [(float(lam), float(err), lam == fit.best_lambda, fit.n_train, len(fit.genes))
+    rows = [(float(lam), float(err), lam == fit.best_lambda, fit.n_train, len(fit.genes), fit.mean_only)
             for lam, err in zip(fit.lambdas, fit.cv_errors)]
     return spark.createDataFrame(
-        rows, "penalty double, cv_mse double, chosen boolean, n_train long, n_genes long")
+        rows, "penalty double, cv_mse double, chosen boolean, n_train long, n_genes long, mean_only boolean")
 
 
 def pmi_model_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
