@@ -2,7 +2,8 @@
 
 A specimen whose Y-chromosome expression looks like the other recorded sex is
 a candidate sample swap.  Per specimen the score is the share of its library
-on Y-chromosome genes (counts per million).  Within each cohort the recorded
+on Y-chromosome genes (counts per million).  Their counts come from the recount
+without reads that also fit the X chromosome, where a specimen has one.  Within each cohort the recorded
 females' and males' median scores are computed (exact ``percentile`` over one
 value per specimen); a specimen is predicted male when its score is nearer
 the male median.  Candidates are specimens whose prediction disagrees with
@@ -29,14 +30,22 @@ def chromosome_genes(annotation: DataFrame, chromosomes=("X", "Y")) -> DataFrame
             .select("ensembl_gene_id", "chromosome_name").dropDuplicates(["ensembl_gene_id"]))
 
 
-def sex_chromosome_scores(matrix: DataFrame, annotation: DataFrame) -> DataFrame:
-    """Per specimen: library, Y-chromosome and X-chromosome counts per million."""
+def sex_chromosome_scores(matrix: DataFrame, annotation: DataFrame, y_recount: DataFrame | None = None) -> DataFrame:
+    """Per specimen: library, Y-chromosome and X-chromosome counts per million.
+
+    ``y_recount`` (``run_id, specimen_id, feature, count``) replaces the matrix's
+    Y-chromosome counts of the specimens it holds; equal rows count once.
+    """
     genes = chromosome_genes(annotation)
     m = matrix.withColumn("ensembl_gene_id", gene_id("feature")).join(genes, "ensembl_gene_id", "left")
     per = m.groupBy("specimen_id").agg(
         F.sum("count").alias("library"),
         F.sum(F.when(F.col("chromosome_name") == "Y", F.col("count")).otherwise(0)).alias("_y"),
         F.sum(F.when(F.col("chromosome_name") == "X", F.col("count")).otherwise(0)).alias("_x"))
+    if y_recount is not None:
+        recount = (y_recount.select("run_id", "specimen_id", "feature", "count").distinct()
+                   .groupBy("specimen_id").agg(F.sum("count").alias("_recount")))
+        per = per.join(recount, "specimen_id", "left").withColumn("_y", F.coalesce("_recount", "_y"))
     return per.select("specimen_id", "library",
                       F.try_divide(F.col("_y") * 1e6, F.col("library")).alias("y_cpm"),
                       F.try_divide(F.col("_x") * 1e6, F.col("library")).alias("x_cpm"))
@@ -45,7 +54,7 @@ def sex_chromosome_scores(matrix: DataFrame, annotation: DataFrame) -> DataFrame
 def sex_mismatch_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """RNA-seq specimens whose Y-chromosome expression disagrees with the donor's recorded sex."""
     t = Tables(spark, base_dir)
-    scores = sex_chromosome_scores(matrix_of(spark, base_dir), t.gene_annotation)
+    scores = sex_chromosome_scores(matrix_of(spark, base_dir), t.gene_annotation, t.y_gene_counts)
     donors = latest_donors(t.donors).select("individual_id", sex_col().alias("recorded_sex"))
     s = (rnaseq_samples(spark, base_dir).where(F.col("individual_id").isNotNull())
          .join(donors, "individual_id").join(scores, "specimen_id"))

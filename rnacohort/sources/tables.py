@@ -18,6 +18,9 @@ TABLE_SCHEMAS: dict[str, dict[str, T.DataType]] = {
         "run_id": T.StringType(), "specimen_id": T.StringType(), "feature": T.StringType(),
         "count": T.LongType(), "delivered_at": T.TimestampType(),
     },
+    "y_gene_counts": {
+        "run_id": T.StringType(), "specimen_id": T.StringType(), "feature": T.StringType(), "count": T.LongType(),
+    },
     "specimen_meta": {
         "specimen_id": T.StringType(), "individual_id": T.StringType(), "study": T.StringType(),
         "assay": T.StringType(), "tissue": T.StringType(), "brodmann_area": T.IntegerType(),

@@ -63,6 +63,16 @@ def test_sex_scores_of_an_empty_library_are_null(spark):
     assert got == {"s1": None, "s2": 250000.0}
 
 
+def test_y_recount_replaces_the_counts_of_its_specimens(spark):
+    cells = spark.createDataFrame([("s1", "y1", 5), ("s1", "a1", 5), ("s2", "y1", 1), ("s2", "a1", 3)],
+                                  "specimen_id string, feature string, count long")
+    genes = spark.createDataFrame([("y1", "Y"), ("a1", "1")], "ensembl_gene_id string, chromosome_name string")
+    recount = spark.createDataFrame([("r1", "s1", "y1", 1), ("r1", "s1", "y1", 1), ("r2", "s1", "y1", 1)],
+                                    "run_id string, specimen_id string, feature string, count long")
+    got = {r.specimen_id: r.y_cpm for r in sex_chromosome_scores(cells, genes, recount).collect()}
+    assert got == {"s1": 200000.0, "s2": 250000.0}
+
+
 def test_stream_times_do_not_depend_on_the_session_time_zone(spark, scratch_dir):
     rows = spark.createDataFrame([("r1", "s1", "g1", 1, T0)], SCHEMA)
     rows.write.parquet(f"{scratch_dir}/in/p1")
