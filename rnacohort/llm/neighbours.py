@@ -2,9 +2,10 @@
 
 A first neighbour graph comes from random hyperplane buckets. Rounds of
 neighbours-of-neighbours joins refine it: whoever share a neighbour are compared
-with each other. Edges at the threshold connect groups. A neighbour list full of
-such edges is saturated and hides further links, so the lists of all grouped
-vectors are enlarged to their whole group and compared exactly. A brute-force
+with each other. Lists of few neighbours cannot hold all links of a tight group,
+so links are not read from them: every comparison reports which of its vectors
+links at the threshold connect. The members of each connected group are then
+compared exactly. A brute-force
 audit of sampled vectors decides whether another search with new hyperplanes is
 needed.
 """
@@ -65,14 +66,32 @@ def _per_group(groups: DataFrame, compare: Callable[[np.ndarray, np.ndarray, pa.
     return groups.select("members").mapInArrow(batches, schema)
 
 
-def _nearest(count: int) -> Callable:
-    """For each member of a group, its ``count`` nearest others."""
+def _lowest_reached(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For each member of a group, the smallest id that links within the group reach."""
+    low = ids
+    while True:
+        lower = np.minimum(low, np.where(linked, low, np.iinfo(np.int64).max).min(axis=1))
+        if np.array_equal(lower, low):
+            return low
+        low = lower
+
+
+def _nearest(count: int, min_cosine: float) -> Callable:
+    """For each member of a group, its ``count`` nearest others, and as ``joined`` the smallest id that links reach.
+
+    One row a member says which members are connected, where their links could be as many as all pairs.
+    """
     def compare(ids: np.ndarray, rows: np.ndarray, _: pa.StructArray) -> tuple[np.ndarray, ...]:
         cosine = rows @ rows.T
         np.fill_diagonal(cosine, -2)
         k = min(count, len(ids) - 1)
         best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-        return np.repeat(ids, k), ids[best].ravel(), np.take_along_axis(cosine, best, axis=1).ravel()
+        low = _lowest_reached(ids, cosine >= min_cosine)
+        hung = low != ids
+        n = np.count_nonzero(hung)
+        return (np.concatenate([np.repeat(ids, k), ids[hung]]), np.concatenate([ids[best].ravel(), low[hung]]),
+                np.concatenate([np.take_along_axis(cosine, best, axis=1).ravel(), np.ones(n)]),
+                np.repeat([False, True], [k * len(ids), n]))
 
     return compare
 
@@ -102,26 +121,30 @@ def _bucketed(vectors: DataFrame, tables: int, bits: int, seed: int) -> DataFram
 
 
 def _best_lists(found: DataFrame, count: int) -> DataFrame:
-    """The ``count`` nearest distinct neighbours of every vector."""
-    order = Window.partitionBy("id").orderBy(F.desc("cosine"), "other")
-    return found.groupBy("id", "other").agg(F.max("cosine").alias("cosine")).withColumn("place", F.row_number().over(order)).where(
-        F.col("place") <= count).drop("place")
+    """The ``count`` nearest distinct neighbours of every vector, and all that it is joined with."""
+    order = Window.partitionBy("id", "joined").orderBy(F.desc("cosine"), "other")
+    return found.groupBy("id", "other", "joined").agg(F.max("cosine").alias("cosine")).withColumn("place", F.row_number().over(order)).where(
+        F.col("joined") | (F.col("place") <= count)).select("id", "other", "cosine", "joined")
+
 
+def neighbour_graph(spark: SparkSession, vectors: DataFrame, seed: int, tables: int = TABLES, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """``(id, other, cosine, joined)``: approximate nearest neighbours of every vector of ``(id, vector)``.
 
-def neighbour_graph(spark: SparkSession, vectors: DataFrame, seed: int, tables: int = TABLES) -> DataFrame:
-    """``(id, other, cosine)``: approximate nearest neighbours of every vector of ``(id, vector)``."""
+    Rows with ``joined`` are no neighbours: they connect vectors that a chain of links at ``min_cosine`` joins.
+    """
     bits = max(1, math.ceil(math.log2(max(2, vectors.count() / BUCKET))))
-    schema = "id long, other long, cosine double"
-    graph = materialize(spark, _best_lists(_per_group(_bucketed(vectors, tables, bits, seed), _nearest(NEIGHBOURS), schema), NEIGHBOURS),
-                        "neighbours")
+    schema = "id long, other long, cosine double, joined boolean"
+    first = _per_group(_bucketed(vectors, tables, bits, seed), _nearest(NEIGHBOURS, min_cosine), schema)
+    graph = materialize(spark, _best_lists(first, NEIGHBOURS), "neighbours")
     for _ in range(DESCENT_ROUNDS):
         chance = Window.partitionBy("other").orderBy(F.xxhash64("id", F.lit(seed)))
-        reverse = graph.withColumn("place", F.row_number().over(chance)).where(F.col("place") <= REVERSE_NEIGHBOURS)
-        around = graph.select(F.col("id").alias("centre"), F.col("other").alias("id")).unionByName(
+        lists = graph.where("not joined")
+        reverse = lists.withColumn("place", F.row_number().over(chance)).where(F.col("place") <= REVERSE_NEIGHBOURS)
+        around = lists.select(F.col("id").alias("centre"), F.col("other").alias("id")).unionByName(
             reverse.select(F.col("other").alias("centre"), "id")).distinct()
         groups = around.join(vectors, "id").groupBy("centre", F.size("vector")).agg(
             F.collect_list(F.struct("id", "vector")).alias("members")).where(F.size("members") > 1)
-        closer = _per_group(groups, _nearest(2), schema)
+        closer = _per_group(groups, _nearest(2, min_cosine), schema)
         graph = materialize(spark, _best_lists(graph.unionByName(closer), NEIGHBOURS), "neighbours")
     return graph
 
@@ -188,7 +211,7 @@ def embedding_groups(spark: SparkSession, table: DataFrame, id_col: str = "vec_i
     truth = materialize(spark, true_links(spark, vectors, sample, min_cosine), "audit")
     edges, seed, tables = None, 0, TABLES
     while True:
-        near = neighbour_graph(spark, vectors.select("id", "vector"), seed, tables).where(F.col("cosine") >= min_cosine).select("id", "other")
+        near = neighbour_graph(spark, vectors.select("id", "vector"), seed, tables, min_cosine).where("joined").select("id", "other")
         edges = near if edges is None else edges.unionByName(near)
         roots = component_roots(spark, edges)
         members = roots.select(F.col("node").alias("id"), "root").unionByName(roots.select(F.col("root").alias("id"), "root").distinct())

@@ -26,3 +26,14 @@ def test_links_equal_brute_force(spark):
         assert out[i]["component_id"] <= i and out[i]["kept"] == (out[i]["component_id"] == i)
     assert all(out[5000 + i]["n_links"] == 0 and out[5000 + i]["kept"] for i in range(len(odd)))
     assert neighbours.embedding_groups(spark, df.limit(0)).count() == 0
+
+
+def test_tight_groups_that_link_with_each_other_are_one(spark):
+    rng = np.random.default_rng(5)
+    axes = np.eye(64)
+    centres = {700: axes[0], 20: axes[1], 21: 0.93 * axes[1] + (1 - 0.93 ** 2) ** 0.5 * axes[2]}
+    rows = np.concatenate([c + 0.002 * rng.standard_normal((size, 64)) for size, c in centres.items()])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    out = {r["vec_id"]: r for r in neighbours.embedding_groups(spark, df).collect()}
+    assert {(out[i]["n_links"], out[i]["component_id"]) for i in range(700)} == {(699, 0)}
+    assert {(out[i]["n_links"], out[i]["component_id"]) for i in range(700, 741)} == {(40, 700)}
