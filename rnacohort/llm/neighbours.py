@@ -29,11 +29,13 @@ NEIGHBOURS = 6
 #: Neighbours that others' lists add to a vector in a round.
 REVERSE_NEIGHBOURS = 6
 DESCENT_ROUNDS = 2
-#: Independent bucketings for the first graph, and vectors a bucket holds on average.
+#: Least number of independent bucketings for the first graph, and vectors a bucket holds on average.
 TABLES, BUCKET = 8, 64
 #: Vectors compared at once; larger buckets are split, larger groups compared part by part.
 PART = 512
 AUDIT_ROWS, MIN_RECALL = 1000, 0.97
+#: The audit leaves out links so close to the threshold that rounding decides them.
+ROUNDING = 1e-9
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -127,12 +129,25 @@ def _best_lists(found: DataFrame, count: int) -> DataFrame:
         F.col("joined") | (F.col("place") <= count)).select("id", "other", "cosine", "joined")
 
 
-def neighbour_graph(spark: SparkSession, vectors: DataFrame, seed: int, tables: int = TABLES, min_cosine: float = MIN_COSINE) -> DataFrame:
+def hyperplanes(vectors: int) -> int:
+    """Hyperplanes that deal so many vectors into buckets of about ``BUCKET``."""
+    return max(1, math.ceil(math.log2(max(2, vectors / BUCKET))))
+
+
+def bucketings(bits: int, min_cosine: float = MIN_COSINE, chance: float = MIN_RECALL) -> int:
+    """Bucketings by ``bits`` hyperplanes in which two vectors at ``min_cosine`` meet at least once with this chance.
+
+    More vectors need more hyperplanes, which part near vectors more often.
+    """
+    together = (1 - math.acos(min(min_cosine, 1 - ROUNDING)) / math.pi) ** bits
+    return max(TABLES, math.ceil(math.log(max(1 - chance, ROUNDING)) / math.log1p(-together)))
+
+
+def neighbour_graph(spark: SparkSession, vectors: DataFrame, seed: int, tables: int, bits: int, min_cosine: float = MIN_COSINE) -> DataFrame:
     """``(id, other, cosine, joined)``: approximate nearest neighbours of every vector of ``(id, vector)``.
 
     Rows with ``joined`` are no neighbours: they connect vectors that a chain of links at ``min_cosine`` joins.
     """
-    bits = max(1, math.ceil(math.log2(max(2, vectors.count() / BUCKET))))
     schema = "id long, other long, cosine double, joined boolean"
     first = _per_group(_bucketed(vectors, tables, bits, seed), _nearest(NEIGHBOURS, min_cosine), schema)
     graph = materialize(spark, _best_lists(first, NEIGHBOURS), "neighbours")
@@ -193,6 +208,18 @@ def true_links(spark: SparkSession, vectors: DataFrame, sample: DataFrame, min_c
     return vectors.select("id", "vector", "copies").mapInArrow(batches, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
 
+def found_share(truth: DataFrame, links: DataFrame) -> float:
+    """Share of its true links that a vector has in ``links``, on average over the vectors of ``truth`` that have any.
+
+    Vectors with few links and with many are averaged apart, and the lower mean
+    counts, so large groups cannot hide that pairs are missed.
+    """
+    share = F.least(F.lit(1.0), F.coalesce("found", F.lit(0)) / F.col("links"))
+    means = truth.where("links > 0").join(links.select("id", F.col("links").alias("found")), "id", "left").groupBy(
+        F.col("links") > NEIGHBOURS).agg(F.avg(share).alias("share")).collect()
+    return min((row["share"] for row in means), default=1.0)
+
+
 def embedding_groups(spark: SparkSession, table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                      min_cosine: float = MIN_COSINE, min_recall: float = MIN_RECALL) -> DataFrame:
     """``(id_col, n_links, component_id, kept)`` for every row.
@@ -201,24 +228,24 @@ def embedding_groups(spark: SparkSession, table: DataFrame, id_col: str = "vec_i
     that links reach, and the vector with that id is kept. Vectors that are null,
     zero or hold null or non-finite parts link with nothing, and neither do
     vectors of different lengths. Equal vectors are searched for once. Searches
-    go on until the audited share of found links reaches ``min_recall``.
+    go on until the audited share of found links reaches ``min_recall``, for
+    vectors with few links as for those with many.
     """
     rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     good = rows.where(usable(F.col("vector")))
     vectors = materialize(spark, good.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).where("id is not null")
                           .select("id", "vector", "copies"), "vectors")
     sample = vectors.orderBy(F.xxhash64("id")).limit(AUDIT_ROWS)
-    truth = materialize(spark, true_links(spark, vectors, sample, min_cosine), "audit")
-    edges, seed, tables = None, 0, TABLES
+    truth = materialize(spark, true_links(spark, vectors, sample, min_cosine + ROUNDING), "audit")
+    bits = hyperplanes(vectors.count())
+    edges, seed, tables = None, 0, bucketings(bits, min_cosine, min_recall)
     while True:
-        near = neighbour_graph(spark, vectors.select("id", "vector"), seed, tables, min_cosine).where("joined").select("id", "other")
+        near = neighbour_graph(spark, vectors.select("id", "vector"), seed, tables, bits, min_cosine).where("joined").select("id", "other")
         edges = near if edges is None else edges.unionByName(near)
         roots = component_roots(spark, edges)
         members = roots.select(F.col("node").alias("id"), "root").unionByName(roots.select(F.col("root").alias("id"), "root").distinct())
         links = materialize(spark, members.join(group_links(members.join(vectors, "id"), min_cosine), "id"), "links_by_vector")
-        found = truth.join(links.select("id", F.col("links").alias("found")), "id", "left").agg(
-            F.sum("links").alias("all"), F.sum(F.coalesce("found", F.lit(0))).alias("found")).first()
-        if (found["found"] or 0) >= min_recall * (found["all"] or 0):
+        if found_share(truth, links) >= min_recall:
             break
         seed, tables = seed + 1, tables * 2
     by_vector = vectors.join(links, "id", "left").select(

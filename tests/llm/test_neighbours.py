@@ -37,3 +37,18 @@ def test_tight_groups_that_link_with_each_other_are_one(spark):
     out = {r["vec_id"]: r for r in neighbours.embedding_groups(spark, df).collect()}
     assert {(out[i]["n_links"], out[i]["component_id"]) for i in range(700)} == {(699, 0)}
     assert {(out[i]["n_links"], out[i]["component_id"]) for i in range(700, 741)} == {(40, 700)}
+
+
+def test_missed_pairs_count_beside_a_large_group(spark):
+    truth = spark.createDataFrame([(i, 300) for i in range(300)] + [(i, 1) for i in range(300, 310)], "id long, links long")
+    assert neighbours.found_share(truth, truth) == 1
+    assert neighbours.found_share(truth, truth.where("id < 305")) == 0.5
+    assert neighbours.found_share(truth, truth.where("id >= 300")) == 0
+    assert neighbours.found_share(truth.where("links = 0"), truth) == 1
+
+
+def test_near_vectors_meet_in_tables_of_any_size():
+    for vectors in (500, 20_000, 10_000_000, 10 ** 10):
+        bits = neighbours.hyperplanes(vectors)
+        together = (1 - np.arccos(0.9) / np.pi) ** bits
+        assert 1 - (1 - together) ** neighbours.bucketings(bits) >= 0.97
