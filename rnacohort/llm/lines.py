@@ -19,8 +19,8 @@ from rnacohort.sources.outputs import materialize
 from rnacohort.sources.tables import table_path
 
 MIN_SITES = 5
-#: Shorter lines ("Yes.", "}") recur by chance and are left alone.
-MIN_CHARS = 16
+#: Shorter lines ("Yes.", "}") recur by chance: they also need so many occurrences for each site that a line must be on.
+MIN_CHARS, SHORT_REPEATS = 16, 2
 SKETCH_LOG2 = 12
 #: Estimates within so many standard errors of the threshold are counted exactly.
 SURE_ERRORS = 4
@@ -32,14 +32,15 @@ def _text_key(text: Column) -> Column:
 
 def line_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
                min_chars: int = MIN_CHARS) -> DataFrame:
-    """``(doc, text_key, pos, line, site)`` for every line of ``min_chars`` or more; ``line`` is a hash.
+    """``(doc, text_key, pos, line, short, site)`` for every line that is not empty; ``line`` is a hash.
 
-    White space around a line does not count. ``text_key`` tells rows apart that share an id.
+    White space around a line does not count. Lines under ``min_chars`` are ``short``. ``text_key`` tells rows apart that share an id.
     """
     lines = docs.select(F.col(id_col).alias("doc"), _text_key(F.col(text_col)).alias("text_key"),
                         F.col(site_col).alias("site"), F.posexplode(F.split(text_col, "\n")).alias("pos", "content"))
     content = F.btrim("content", F.lit(" \t\r"))
-    return lines.where(F.length(content) >= min_chars).select("doc", "text_key", "pos", F.xxhash64(content).alias("line"), "site")
+    return lines.where(content != "").select(
+        "doc", "text_key", "pos", F.xxhash64(content).alias("line"), (F.length(content) < min_chars).alias("short"), "site")
 
 
 def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_log2: int = SKETCH_LOG2) -> DataFrame:
@@ -70,7 +71,8 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc
     """``docs`` without the lines that ``min_sites`` or more sites share, and a column ``lines_removed``.
 
     The first occurrence of each line, by id and position, stays, so no content
-    leaves the corpus altogether. Every row stays: a text made of boilerplate
+    leaves the corpus altogether. Lines under ``min_chars`` go only if they occur
+    ``SHORT_REPEATS`` times ``min_sites`` or more often. Every row stays: a text made of boilerplate
     becomes empty, a null text stays null. Rows without a site add nothing to a
     line's spread but lose shared lines too. Equal rows are treated equally.
     """
@@ -78,7 +80,8 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc
     at = F.struct("doc", "text_key", "pos")
     shared = materialize(spark, shared_lines(lines, min_sites), "shared_lines")
     hits = lines.join(shared, "line")
-    first = hits.groupBy("line").agg(F.min(at).alias("first"))
+    first = hits.groupBy("line").agg(F.min(at).alias("first"), F.bool_or("short").alias("brief"), F.count("*").alias("found")).where(
+        ~F.col("brief") | (F.col("found") >= SHORT_REPEATS * min_sites))
     gone = (hits.join(first, "line").where(at != F.col("first")).groupBy("doc", "text_key")
             .agg(F.collect_set("pos").alias("gone")).withColumnRenamed("text_key", "gone_key"))
     joined = docs.join(gone, docs[id_col].eqNullSafe(gone["doc"]) & (_text_key(docs[text_col]) == gone["gone_key"]), "left")

@@ -35,3 +35,10 @@ def test_odd_rows(spark, documents):
     assert None in texts and "another text under the same id" in texts
     assert sum(FOOTER in (t or "") for t in texts) == 1
     assert lines.remove_shared_lines(spark, documents(rows).limit(0)).count() == 0
+
+
+def test_short_lines_go_when_they_recur_often(spark, documents):
+    rows = [(i, f"own line of document {i}\nShare\n\n" + ("Yes." if i < 6 else "No, not here."), f"site{i % 6}") for i in range(12)]
+    out = {r["doc_id"]: r["text"].split("\n") for r in lines.remove_shared_lines(spark, documents(rows), min_sites=5).collect()}
+    assert [i for i in out if "Share" in out[i]] == [0]
+    assert sum("Yes." in x for x in out.values()) == 6 and all("" in x for x in out.values())
