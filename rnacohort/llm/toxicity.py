@@ -160,7 +160,7 @@ _INNER = re.compile(r"[\W\d_]+")
 def _context(words: list[str], at: int) -> float:
     """How much a match counts: little inside quotation marks, half when announced as a quoted term."""
     before, after = words[max(0, at - WINDOW_WORDS): at + 1], words[at: at + WINDOW_WORDS + 1]
-    opened = next((i for i in range(len(before) - 1, -1, -1) if before[i][0] in _OPENING), None)
+    opened = next((i for i in range(len(before) - 1, -1, -1) if before[i].startswith(tuple(_OPENING))), None)
     closed_since = opened is not None and any(w.rstrip(".,;:!?")[-1:] in _CLOSING for w in before[opened:-1] if len(w) > 1)
     if opened is not None and not closed_since and any(w.rstrip(".,;:!?")[-1:] in _CLOSING for w in after if len(w) > 1):
         return QUOTED

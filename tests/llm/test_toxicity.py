@@ -38,6 +38,14 @@ def test_quotation_counts_less_than_abuse(spark, documents):
     assert all(out[i]["score"] < 0.05 for i in range(4, 8)) and out[7]["matches"] == 1
 
 
+def test_white_space_around_a_text_does_not_matter(spark, documents):
+    texts = ["you idiot", "\n you idiot", " you idiot \t", " \n "]
+    scored = toxicity.score_toxicity(documents(enumerate(texts)), toxicity.Lexicon(TERMS))
+    out = {r["doc_id"]: r["score"] for r in scored.collect()}
+    assert out[0] == out[1] == out[2] >= 0.3 > out[3]
+    assert toxicity.score_toxicity(documents([]), toxicity.Lexicon(TERMS)).count() == 0
+
+
 def test_lexicon_is_learned_from_labels_and_not_from_copies(spark):
     rng = random.Random(4)
     plain = [f"word{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(20)]
