@@ -52,9 +52,13 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 
 
 def _words(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[re.Match, bool]]:
-    """Long words, and whether a known secret covers part of them."""
+    """Long words, and whether a known secret covers part of them; ``known`` is sorted by start."""
+    at, reach = 0, 0  # known secrets before the word's end, and where the last of them ends
     for word in _WORD.finditer(text):
-        yield word, any(a < word.end() and word.start() < b for a, _, b in known)
+        while at < len(known) and known[at][0] < word.end():
+            reach = max(reach, known[at][2])
+            at += 1
+        yield word, word.start() < reach
 
 
 def _pairs(word: str) -> np.ndarray:
@@ -133,6 +137,6 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     def listing(secrets):
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return found.select("doc_id", *map(count, KINDS),
+    return found.select("doc_id", *map(count, KINDS[:3]),
                         F.sha2(listing(F.filter("secrets", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
-                        listing(F.col("secrets")).alias("spans"))
+                        listing(F.col("secrets")).alias("spans"), count("random"))

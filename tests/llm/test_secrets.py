@@ -40,5 +40,12 @@ def test_random_strings_are_told_from_identifiers(spark, documents):
     assert secrets.find_secrets(spark, documents(rows).limit(0)).count() == 0
 
 
+def test_words_that_secrets_cover_are_marked():
+    text = " ".join([f"token=abcdefgh{'x' * 20}", "a" * 20, HEX, "b" * 20 + "=" + ACCESS, "c" * 20] * 3)
+    known = secrets.known_secrets(text)
+    marked = [(w.span(), covered) for w, covered in secrets._words(text, known)]
+    assert marked == [((a, b), any(s < b and a < e for s, _, e in known)) for (a, b), _ in marked] and len(marked) == 15
+
+
 def test_very_long_text_is_read_whole():
     assert secrets.known_secrets("word " * 400_000 + HEX) == [(2_000_000, 2, 2_000_032)]
