@@ -24,6 +24,8 @@ MIN_CHARS, SHORT_REPEATS = 16, 2
 SKETCH_LOG2 = 12
 #: Estimates within so many standard errors of the threshold are counted exactly.
 SURE_ERRORS = 4
+#: Up to so many shared lines (one hash each) are sent to every task; more are joined by shuffle.
+BROADCAST_LINES = 500_000
 
 
 def _text_key(text: Column) -> Column:
@@ -50,6 +52,8 @@ def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_log2: int
     margin = max(1.0, SURE_ERRORS * 1.04 / math.sqrt(2 ** sketch_log2) * min_sites)
     known = materialize(lines.sparkSession, spread.where(F.col("sites") >= min_sites - margin), "line_spread")
     near = known.where(F.col("sites") <= min_sites + margin).select("line")
+    if near.count() <= BROADCAST_LINES:
+        near = F.broadcast(near)
     exact = (lines.join(near, "line", "left_semi").select("line", "site").distinct()
              .groupBy("line").agg(F.count("site").alias("sites")).where(F.col("sites") >= min_sites))
     return known.where(F.col("sites") > min_sites + margin).select("line").unionByName(exact.select("line"))
@@ -79,10 +83,12 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, id_col: str = "doc
     lines = materialize(spark, line_table(docs, id_col, text_col, site_col, min_chars), "lines")
     at = F.struct("doc", "text_key", "pos")
     shared = materialize(spark, shared_lines(lines, min_sites), "shared_lines")
-    hits = lines.join(shared, "line")
+    few = shared.count() <= BROADCAST_LINES
+    small = F.broadcast if few else lambda table: table
+    hits = lines.join(small(shared), "line")
     first = hits.groupBy("line").agg(F.min(at).alias("first"), F.bool_or("short").alias("brief"), F.count("*").alias("found")).where(
         ~F.col("brief") | (F.col("found") >= SHORT_REPEATS * min_sites))
-    gone = (hits.join(first, "line").where(at != F.col("first")).groupBy("doc", "text_key")
+    gone = (hits.join(small(first), "line").where(at != F.col("first")).groupBy("doc", "text_key")
             .agg(F.collect_set("pos").alias("gone")).withColumnRenamed("text_key", "gone_key"))
     joined = docs.join(gone, docs[id_col].eqNullSafe(gone["doc"]) & (_text_key(docs[text_col]) == gone["gone_key"]), "left")
     cut = _without_lines(F.when(gone["gone"].isNotNull(), docs[text_col]), gone["gone"])

@@ -41,6 +41,7 @@ ROUNDING = 1e-9
 def unit_rows(vectors: pa.Array) -> np.ndarray:
     """Rows of a list array of equally long vectors, scaled to length 1 in double precision."""
     rows = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True, initial=0)  # so that no square overflows or vanishes
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -180,7 +181,9 @@ def group_links(grouped: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame
     parts = grouped.groupBy("root").count().select("root", F.ceil(F.col("count") / PART).cast("int").alias("parts"))
     dealt = grouped.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).withColumn(
         "with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    groups = dealt.groupBy("root", F.least("part", "with").alias("p"), F.greatest("part", "with").alias("q")).agg(
+    dealt = dealt.withColumns({"p": F.least("part", "with"), "q": F.greatest("part", "with")})
+    # Dealt anew by the pair of parts: the join may have left all pairs of a group in one task.
+    groups = dealt.repartition("root", "p", "q").groupBy("root", "p", "q").agg(
         F.collect_list(F.struct("id", "vector", "part", "copies")).alias("members"),
         F.count_distinct("part").alias("present")).where((F.col("p") == F.col("q")) | (F.col("present") == 2))
     return _per_group(groups, _links_within(min_cosine), "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
@@ -250,7 +253,8 @@ def embedding_groups(spark: SparkSession, table: DataFrame, id_col: str = "vec_i
         seed, tables = seed + 1, tables * 2
     by_vector = vectors.join(links, "id", "left").select(
         "vector", F.coalesce("root", "id").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    joined = good.join(by_vector, "vector").select("id", "n_links", "component_id").unionByName(
+    joined = good.join(by_vector, "vector", "left").select(
+        "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id").unionByName(
         rows.where(~usable(F.col("vector"))).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id")))
     return joined.select(F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 

@@ -27,6 +27,8 @@ MAX_TOKENS = 4096
 END_ID = 2
 #: Up to so many rank offsets (24 bytes each) are sent to every task; more are joined by shuffle.
 BROADCAST_OFFSETS = 500_000
+#: Token bytes that a task holds before it passes them on.
+_OUT_BYTES = 1 << 22
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -43,7 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         encoder, task, seen = word_ids(tokenizer_path), TaskContext.get().partitionId(), Counter()
         end, step = end_id.to_bytes(4, "little"), 4 * max_tokens
         for batch in it:
-            rows, pieces = [], []
+            rows, pieces, held = [], [], 0
             for row, raw in enumerate(encoder.encode_all(batch.column(1))):
                 raw += end
                 for at in range(0, len(raw), step):
@@ -52,11 +54,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                     rows.append((row, at // 4, length, len(raw) // 4, seen[length]))
                     pieces.append(piece)
                     seen[length] += 1
-            if rows:
-                row, start, length, total, nth = (pa.array(x, pa.int64()) for x in zip(*rows, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(row), start, length, total, pa.array(pieces, pa.binary()),
-                     pa.array([task] * len(rows), pa.int32()), nth], names)
+                held += len(raw)
+                if held >= _OUT_BYTES or row == len(batch) - 1:
+                    of, start, length, total, nth = (pa.array(x, pa.int64()) for x in zip(*rows, strict=True))
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(of), start, length, total, pa.array(pieces, pa.binary()),
+                         pa.array([task] * len(rows), pa.int32()), nth], names)
+                    rows, pieces, held = [], [], 0
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
         batches, f"id {id_type}, start long, length long, doc_tokens long, ids binary, task int, nth long")
@@ -157,4 +161,5 @@ def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
 
 def checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with ``ids_crc32`` in place of the ids themselves."""
-    return pieces.select(*[F.crc32("ids").alias("ids_crc32") if c == "ids" else c for c in pieces.columns])
+    first = [c for c in pieces.columns if c not in ("ids", "doc_tokens", "sequence_id", "offset")]
+    return pieces.select(*first, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -121,11 +121,12 @@ def code_links(codes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
                .select("block", "value", F.ceil(F.col("count") / GRID_ROWS).cast("int").alias("parts")))
     part = F.pmod(F.xxhash64("code"), F.col("parts")).cast("int")
     dealt = rows.join(crowded, ["block", "value"], "left").select(
-        "block", "value", "code", part.alias("part"),
-        F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(0))).otherwise(
-            F.sequence(F.lit(0), F.col("parts") - 1))).alias("other"))
-    groups = (dealt.groupBy("block", "value", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
-              .agg(F.collect_list("code").alias("codes")).where(F.size("codes") > 1).select("codes"))
+        "block", "value", "code", F.coalesce(part, F.lit(0)).alias("part"),
+        F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)).alias("other"))
+    pair = ["block", "value", "p", "q"]
+    # Dealt anew by the pair of parts: the join may have left all pairs of a gathering in one task.
+    groups = (dealt.select("block", "value", "code", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
+              .repartition(*pair).groupBy(*pair).agg(F.collect_list("code").alias("codes")).where(F.size("codes") > 1).select("codes"))
 
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in it:

@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 #: Separators to str.split that tokenizers take for ordinary characters.
 _CONTROLS = re.compile("[\x1c-\x1f]")
-MAX_KEPT = 1_000_000
+MAX_KEPT = 250_000
 #: Bytes of text whose words are looked up together.
-_SLICE_BYTES = 1 << 24
+_SLICE_BYTES = 1 << 23
 
 
 def default_tokenizer() -> str:
@@ -32,7 +32,11 @@ def default_tokenizer() -> str:
 
 
 class WordIds(dict):
-    """Ids by white-space-free piece of text, encoded when first asked for; at most ``MAX_KEPT`` are kept."""
+    """Ids by white-space-free piece of text, encoded when first asked for.
+
+    At most ``MAX_KEPT`` new pieces and as many older ones are kept; pieces that are
+    not asked for again leave first.
+    """
 
     def __init__(self, tokenizer_path: str, typecode: str = "I"):
         from tokenizers import Tokenizer, pre_tokenizers
@@ -40,21 +44,27 @@ class WordIds(dict):
         self.tokenizer, self.typecode = Tokenizer.from_file(tokenizer_path), typecode
         self.model = self.tokenizer.model
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.older: dict[str, bytes] = {}
         latin = [chr(c) for c in range(0xDF, 0x100) if c != 0xF7]
         self.spelled = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in latin})
 
     def _raw(self, ids: list[int]) -> bytes:
         return array(self.typecode, ids).tobytes()
 
-    def __missing__(self, piece: str) -> bytes:
+    def _encoded(self, piece: str) -> bytes:
         plain = _PLAIN.fullmatch(piece)
         if plain and (plain[2] or not piece.islower()):
-            raw = self[plain[1].lower()] + (self[plain[2]] if plain[2] else b"")
-        elif plain:
-            raw = self._raw([t.id for t in self.model.tokenize(piece if piece.isascii() else piece.translate(self.spelled))])
-        else:
-            raw = self._raw(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+            return self[plain[1].lower()] + (self[plain[2]] if plain[2] else b"")
+        if plain:
+            return self._raw([t.id for t in self.model.tokenize(piece if piece.isascii() else piece.translate(self.spelled))])
+        return self._raw(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+
+    def __missing__(self, piece: str) -> bytes:
+        raw = self.older.get(piece)
+        if raw is None:
+            raw = self._encoded(piece)
         if len(self) >= MAX_KEPT:
+            self.older = dict(self)
             self.clear()
         self[piece] = raw
         return raw

@@ -28,6 +28,13 @@ def test_links_equal_brute_force(spark):
     assert neighbours.embedding_groups(spark, df.limit(0)).count() == 0
 
 
+def test_length_of_a_vector_does_not_matter(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1e200, 0.0]), (2, [1e-200, 1e-201]), (3, [0.0, 1e300]), (None, [2.0, 0.0]), (None, None)]
+    out = neighbours.embedding_groups(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    found = sorted(((r["vec_id"], r["n_links"], r["component_id"]) for r in out if r["vec_id"] is not None))
+    assert len(out) == 6 and [x[2] for x in found] == [0, 0, 0, 3] and found[3][1] == 0
+
+
 def test_tight_groups_that_link_with_each_other_are_one(spark):
     rng = np.random.default_rng(5)
     axes = np.eye(64)
