@@ -121,11 +121,19 @@ class GramModel:
         return 1 / (1 + math.exp(-min(500.0, max(-500.0, odds))))
 
 
-def fit_model(spark: SparkSession, judged: DataFrame, max_labelled: int = MAX_LABELLED) -> GramModel | None:
-    """The classifier of ``(id, text, junk)`` rows, fitted on ``max_labelled`` at most; None without both kinds of labels."""
-    order = F.xxhash64("id", "text")
-    sample = judged.where("text is not null and junk in (0, 1)").orderBy(order, "junk").limit(max_labelled)
-    sample = materialize(spark, sample.select("text", "junk", (F.pmod(order, F.lit(HOLD_BACK)) == 0).alias("back")), "labelled_texts")
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """``(id, text, junk)`` of ``max_labelled`` documents at most; ``docs`` has ``(id, text)``, ``labels`` ``(id, junk)``.
+
+    The labels are drawn first, so no text is moved to choose among them.
+    """
+    drawn = labels.where("junk in (0, 1)").groupBy("id").agg(F.min("junk").alias("junk")).orderBy(F.xxhash64("id"), "id").limit(max_labelled)
+    return docs.where("text is not null").join(F.broadcast(drawn), "id")
+
+
+def fit_model(spark: SparkSession, sample: DataFrame) -> GramModel | None:
+    """The classifier of ``(id, text, junk)`` rows, which must be few; None without both kinds of labels."""
+    back = (F.pmod(F.xxhash64("id", "text"), F.lit(HOLD_BACK)) == 0).alias("back")
+    sample = materialize(spark, sample.where("text is not null and junk in (0, 1)").select("text", "junk", back), "labelled_texts")
     vectors = materialize(spark, gram_vectors(sample.where("not back")), "gram_vectors")
     if vectors.select("junk").distinct().count() < 2:
         return None
@@ -180,5 +188,6 @@ def apply_rules(docs: DataFrame, model: GramModel | None, reject_at: float = REJ
 def document_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Counts and verdict of every document of a table folder."""
     docs, labels = (spark.read.parquet(table_path(tables, name)) for name in ("documents", "labels"))
-    judged = docs.join(labels.select("doc_id", (1 - F.col("quality")).alias("junk")), "doc_id")
-    return apply_rules(docs, fit_model(spark, judged.select(F.col("doc_id").alias("id"), "text", "junk")))
+    sample = labelled_sample(docs.select(F.col("doc_id").alias("id"), "text"),
+                             labels.select(F.col("doc_id").alias("id"), (1 - F.col("quality")).alias("junk")))
+    return apply_rules(docs, fit_model(spark, sample))
