@@ -84,6 +84,11 @@ def library_sizes(matrix: DataFrame) -> DataFrame:
     return matrix.groupBy("specimen_id").agg(F.sum("count").alias("library"))
 
 
+def log_cpm_value(count: str, library: str) -> Column:
+    """log2 counts per million of a cell; zeros give a finite value."""
+    return F.log2((F.col(count) + F.lit(0.5)) / (F.col(library) + F.lit(1.0)) * F.lit(1e6))
+
+
 # Largest number of specimens whose library table (one short row each) is
 # broadcast to every task; beyond it the library join is a shuffle join.
 MAX_BROADCAST_SPECIMENS = 2_000_000
@@ -104,9 +109,7 @@ def log_cpm(matrix: DataFrame, n_specimens: int | None = None) -> DataFrame:
     if n_specimens is not None and n_specimens <= MAX_BROADCAST_SPECIMENS:
         lib = F.broadcast(lib)
     return (matrix.join(lib, "specimen_id")
-            .select("specimen_id", "feature",
-                    F.log2((F.col("count") + F.lit(0.5)) / (F.col("library") + F.lit(1.0))
-                           * F.lit(1e6)).alias("value")))
+            .select("specimen_id", "feature", log_cpm_value("count", "library").alias("value")))
 
 
 def matrix_specimens(counts: DataFrame) -> DataFrame:
@@ -156,7 +159,7 @@ def restrict_to_panel(matrix: DataFrame, panel: DataFrame, panel_col: str = "x")
     return (matrix.join(genes, gene_id("feature") == F.col("_gene"), "left_semi"))
 
 
-def merge_count_batches(counts: DataFrame) -> DataFrame:
+def merge_count_batches(counts: DataFrame, matrix: DataFrame | None = None) -> DataFrame:
     """Merge run batches onto the first run's gene set.
 
     ``counts`` is raw delivery data.  The first batch is the run with the
@@ -167,7 +170,7 @@ def merge_count_batches(counts: DataFrame) -> DataFrame:
 
     Run, gene set and specimen list come from copy-insensitive aggregates of
     the latest rows (combined map-side); only the cell sums need the full
-    de-duplicating shuffle.  Missing cells are produced per specimen from
+    de-duplicating shuffle, unless the clean ``matrix`` is given.  Missing cells are produced per specimen from
     ``array_except`` of the gene set (a sorted array bounded by the gene
     count) and the specimen's own features, so no specimen-by-gene cross
     join is built.
@@ -178,7 +181,7 @@ def merge_count_batches(counts: DataFrame) -> DataFrame:
     gene_set = (latest.join(first_run, "run_id", "left_semi")
                 .where(~is_summary_feature("feature"))
                 .select("feature").distinct())
-    present = count_matrix(counts).join(gene_set, "feature", "left_semi")
+    present = (count_matrix(counts) if matrix is None else matrix).join(gene_set, "feature", "left_semi")
     all_genes = gene_set.select(F.array_sort(F.collect_list("feature"))).scalar()
     specimens = latest.select("specimen_id").distinct()
     have = present.groupBy("specimen_id").agg(F.collect_set("feature").alias("_have"))

@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 from rnacohort.functions import codes
 from rnacohort.functions.columns import clamp_min, interaction_key, minutes_to_hours, pad_id
 from rnacohort.functions.columns import parse_censored_age
-from rnacohort.operators import counts as cn
 from rnacohort.operators import specimens as sp
 from rnacohort.operators.records import lookup_attach, select_ordered
 from rnacohort.plans.donors import latest_donors, sequencing_apoe4
-from rnacohort.plans.matrix import COUNT_COLUMNS
+from rnacohort.plans.matrix import store_of
 from rnacohort.plans.specimens import RESET_LIBRARY_BATCHES, exclude_specimens, mayo_tissue, rosmap_batches
 from rnacohort.sources.delimited import export_csv
 from rnacohort.sources.outputs import materialize, output_path, write_table
@@ -69,10 +68,6 @@ class Inputs:
         self.base_dir = base_dir
         self.t = Tables(spark, base_dir)
 
-    @property
-    def raw_counts(self) -> DataFrame:
-        return self.t.gene_counts.select(*COUNT_COLUMNS)
-
     def donors(self) -> DataFrame:
         return latest_donors(self.t.donors)
 
@@ -92,14 +87,14 @@ class Inputs:
 
 
 def cohort_counts(inp: Inputs, specimens: DataFrame, key: str = "specimenID", alias_cer: bool = False) -> DataFrame:
-    """The count matrix of the given specimens; the raw counts are cut before anything is shuffled.
+    """The count matrix of the given specimens, read from the stored clean matrix.
 
     With ``alias_cer`` counted IDs are repaired (``_CER`` -> ``_CBE``) to match.
     """
-    name = sp.cer_to_cbe("specimen_id") if alias_cer else F.col("specimen_id")
-    ids = specimens.select(F.col(key).alias("_wanted")).distinct()
-    raw = inp.raw_counts
-    return cn.count_matrix(raw.join(ids, name == F.col("_wanted"), "left_semi")).withColumn("specimen_id", name)
+    store = store_of(inp.spark, inp.base_dir)
+    if alias_cer:
+        store = store.renamed(sp.cer_to_cbe("specimen_id"))
+    return store.matrix(specimens.select(F.col(key).alias("specimen_id")))
 
 
 # ---------------------------------------------------------------------------
@@ -424,6 +419,22 @@ def trait_subsets_long(inp: Inputs, mayo_pmi: DataFrame | None = None) -> DataFr
     return ros.select(*cols).unionByName(mayo.select(*cols)).unionByName(msbb.select(*cols))
 
 
+def modelling_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The covariate rows of all three cohorts under common columns; ``batch`` is each cohort's sequencing batch."""
+    inp = Inputs(spark, base_dir)
+    columns = ["study", *COMMON_COLUMNS, "tissue", "batch"]
+    rosmap = rosmap_covariates(inp).withColumns({"study": F.lit("ROSMAP"), "batch": F.col("final_batch")})
+    msbb = msbb_covariates(inp).withColumns({"study": F.lit("MSBB"), "batch": F.col("sequencingBatch")})
+    mayo = _mayo_with_donor(inp, mayo_covariates(inp, _imputed_pmi(spark, base_dir))).withColumn("batch", F.col("flowcell"))
+    return materialize(spark, rosmap.select(*columns).unionByName(msbb.select(*columns)).unionByName(mayo.select(*columns)),
+                       "modelling_samples")
+
+
+def trait_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The covariate rows of every trait subset, without writing their counts."""
+    return materialize(spark, trait_subsets_long(Inputs(spark, base_dir), _imputed_pmi(spark, base_dir)), "trait_samples")
+
+
 def _imputed_pmi(spark: SparkSession, base_dir: str) -> DataFrame:
     from rnacohort.plans.imputation import impute_pmi
     return impute_pmi(spark, base_dir).select("individual_id", "pmi")

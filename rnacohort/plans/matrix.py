@@ -1,13 +1,14 @@
 """Count-matrix jobs: ingest, clean matrix, normalisation, summaries and alignment.
 
-Every job derives from the *clean counts* of ``gene_counts`` (exact copies once,
-only each run-and-specimen pair's latest delivery), then drops the aligner's
-summary rows and sums runs per ``(specimen_id, feature)``.
-
-Scale notes.  The matrix is the only large table.  It is shuffled once, on
-``(specimen_id, feature)``, where de-duplication and the per-cell sum share the
-same partitioning; it is never partitioned on ``specimen_id`` alone, because
-the pooled reference specimen holds a tenth of all rows.  Specimen-level tables
+The matrix holds the *clean counts* of ``gene_counts`` (exact copies once, only
+each run-and-specimen pair's latest delivery), without the aligner's summary
+rows and summed over runs per ``(specimen_id, feature)``.  It is built once and
+kept up to date (``sources.count_store``); the jobs read the stored table.
+
+Scale notes.  The matrix is the only large table.  When it is built it is
+shuffled on ``(specimen_id, feature)``, where de-duplication and the per-cell
+sum share the same partitioning; it is never partitioned on ``specimen_id``
+alone, because the pooled reference specimen holds a tenth of all rows.  Specimen-level tables
 (library sizes, sample-to-tissue maps) have one row per specimen and join the
 matrix as broadcast candidates; adaptive execution measures their size at run
 time and falls back to a sort-merge join, with skew splitting, when they are
@@ -27,47 +28,35 @@ from rnacohort.operators import counts as cn
 from rnacohort.operators import summaries as su
 from rnacohort.operators.records import lookup_attach
 from rnacohort.operators.specimens import RNASEQ, cer_to_cbe, rnaseq_specimens
+from rnacohort.sources.count_store import COUNT_COLUMNS, CountStore, open_store
 from rnacohort.sources.outputs import materialize, output_path, write_table
-from rnacohort.sources.tables import Tables, require_non_null
+from rnacohort.sources.tables import Tables, require_non_null, table_path
 from rnacohort.plans.specimens import aliased_exclusions
 
-COUNT_COLUMNS = ("run_id", "specimen_id", "feature", "count", "delivered_at")
-
 
 def _counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return Tables(spark, base_dir).gene_counts.select(*COUNT_COLUMNS)
 
 
-def matrix_of(spark: SparkSession, base_dir: str, specimens: DataFrame | None = None) -> DataFrame:
-    """The long ``(specimen_id, feature, count)`` matrix of the clean counts.
+def store_of(spark: SparkSession, base_dir: str) -> CountStore:
+    """The stored clean matrix of a table folder, brought up to date first."""
+    return open_store(spark, table_path(base_dir, "gene_counts"))
 
-    ``specimens`` (a ``specimen_id`` column) restricts the raw counts before
-    anything is shuffled; every matrix statistic is per specimen, so the
-    result equals the full matrix cut to those specimens.
-    """
-    counts = _counts(spark, base_dir)
-    if specimens is not None:
-        counts = counts.join(specimens.select("specimen_id").distinct(), "specimen_id", "left_semi")
-    return cn.count_matrix(counts)
+
+def matrix_of(spark: SparkSession, base_dir: str, specimens: DataFrame | None = None) -> DataFrame:
+    """The long ``(specimen_id, feature, count)`` matrix, optionally of some specimens (``specimen_id``) only."""
+    return store_of(spark, base_dir).matrix(specimens)
 
 
 def present_specimens(spark: SparkSession, base_dir: str, specimens: DataFrame | None = None) -> DataFrame:
-    """Distinct specimens with matrix cells (optionally among ``specimens``), without building the matrix."""
-    counts = _counts(spark, base_dir)
-    if specimens is not None:
-        counts = counts.join(specimens.select("specimen_id").distinct(), "specimen_id", "left_semi")
-    return cn.matrix_specimens(counts)
+    """Distinct specimens with matrix cells (optionally among ``specimens``)."""
+    present = store_of(spark, base_dir).samples()
+    return present if specimens is None else present.join(specimens.select("specimen_id"), "specimen_id", "left_semi")
 
 
 def values_of(spark: SparkSession, base_dir: str, specimens: DataFrame | None = None) -> DataFrame:
-    """The long log-CPM matrix ``(specimen_id, feature, value)`` (optionally of some specimens only).
-
-    The number of specimens is counted first from the latest delivery rows
-    (a semi join and a map-side-combined distinct, no de-duplicating
-    shuffle); it bounds the library table, which is broadcast under the bound.
-    """
-    n = present_specimens(spark, base_dir, specimens).count()
-    return cn.log_cpm(matrix_of(spark, base_dir, specimens), n_specimens=n)
+    """The long log-CPM matrix ``(specimen_id, feature, value)`` (optionally of some specimens only)."""
+    return store_of(spark, base_dir).log_cpm(specimens)
 
 
 def rnaseq_samples(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,8 +133,8 @@ def log_cpm(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filter_expressed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Genes with log-CPM of at least 1 in at least half of all specimens."""
-    present = cn.matrix_specimens(_counts(spark, base_dir))
-    return cn.filter_expressed(values_of(spark, base_dir), specimens=present)
+    store = store_of(spark, base_dir)
+    return cn.filter_expressed(store.log_cpm(), specimens=store.samples())
 
 
 def specimen_library_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,7 +164,7 @@ def late_runs(spark: SparkSession, base_dir: str, min_days: int = 90) -> DataFra
 
 def merge_count_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts merged onto the first run's gene set, absent genes NULL."""
-    return cn.merge_count_batches(_counts(spark, base_dir))
+    return cn.merge_count_batches(_counts(spark, base_dir), matrix_of(spark, base_dir))
 
 
 def split_gene_id(spark: SparkSession, base_dir: str) -> DataFrame:
