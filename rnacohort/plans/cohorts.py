@@ -212,6 +212,16 @@ def mayo_required(df: DataFrame) -> DataFrame:
                     & F.col("_age_text").isNotNull() & F.col("specimen_id_source").isNotNull())
 
 
+def mayo_pmi_specimens(inp: Inputs) -> DataFrame:
+    """``(specimen_id, individual_id)`` of the MAYO specimens that a model of the post-mortem interval may learn from.
+
+    They pass the covariate filters; specimens listed as outliers only are kept.
+    """
+    listed = inp.t.sample_exclusions.where("list_name <> 'outlier_list'")
+    kept = exclude_specimens(mayo_required(mayo_specimens(inp)), listed)
+    return kept.select("specimen_id", "individual_id").where("individual_id is not null")
+
+
 def mayo_project(df: DataFrame, pmi: Column, flowcell: Column) -> DataFrame:
     return df.select(
         F.col("specimen_id").alias("specimenID"), "tissue", "diagnosis", F.col("apoe4_allele").cast("int"),

@@ -2,7 +2,7 @@
 
 Donor expression vectors are built from the MAYO RNA-seq specimens; genes
 are those expressed in at least half of them, restricted to the predictor
-panel for the model.  Donors with an observed pmi train a cross-validated
+panel for the model.  Donors with a pmi measured at autopsy train a cross-validated
 lasso; donors without one are scored.  Observed values are always kept.
 """
 
@@ -65,6 +65,12 @@ def _labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return d.select("individual_id", "pmi")
 
 
+def _measured(spark: SparkSession, base_dir: str) -> DataFrame:
+    """MAYO donors with the post-mortem interval that the brain bank measured, which clinical records only approximate."""
+    measured = Tables(spark, base_dir).autopsy_times.select("individual_id", F.col("pmi_hours").alias("pmi"))
+    return _labels(spark, base_dir).select("individual_id").join(measured, "individual_id", "left")
+
+
 def split_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """MAYO donors with counted RNA-seq specimens: ``train`` when pmi is known, else ``score``."""
     t = Tables(spark, base_dir)
@@ -85,7 +91,7 @@ def _fit_pmi_model(spark: SparkSession, base_dir: str, folds: int = DEFAULT_FOLD
     survive the loss of an executor.
     """
     vectors, genes, values = _design(spark, base_dir, panel_only, cache=True)
-    design = vectors.join(_labels(spark, base_dir), "individual_id").withColumnRenamed("features", "arr")
+    design = vectors.join(_measured(spark, base_dir), "individual_id").withColumnRenamed("features", "arr")
     design = materialize(spark, design, "pmi_design")
     values.unpersist()
     train = design.where(F.col("pmi").isNotNull()).select("individual_id", "arr", F.col("pmi").alias("label"))

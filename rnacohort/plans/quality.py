@@ -3,7 +3,8 @@
 A specimen whose Y-chromosome expression looks like the other recorded sex is
 a candidate sample swap.  Per specimen the score is the share of its library
 on Y-chromosome genes (counts per million).  Their counts come from the recount
-without reads that also fit the X chromosome, where a specimen has one.  Within each cohort the recorded
+without reads that also fit the X chromosome; first counts are about as high in
+women as in men, so a specimen without a recount is not judged.  Within each cohort the recorded
 females' and males' median scores are computed (exact ``percentile`` over one
 value per specimen); a specimen is predicted male when its score is nearer
 the male median.  Candidates are specimens whose prediction disagrees with
@@ -34,7 +35,8 @@ def sex_chromosome_scores(matrix: DataFrame, annotation: DataFrame, y_recount: D
     """Per specimen: library, Y-chromosome and X-chromosome counts per million.
 
     ``y_recount`` (``run_id, specimen_id, feature, count``) replaces the matrix's
-    Y-chromosome counts of the specimens it holds; equal rows count once.
+    Y-chromosome counts; equal rows count once, and specimens that it lacks have
+    no Y-chromosome value.
     """
     genes = chromosome_genes(annotation)
     m = matrix.withColumn("ensembl_gene_id", gene_id("feature")).join(genes, "ensembl_gene_id", "left")
@@ -45,7 +47,7 @@ def sex_chromosome_scores(matrix: DataFrame, annotation: DataFrame, y_recount: D
     if y_recount is not None:
         recount = (y_recount.select("run_id", "specimen_id", "feature", "count").distinct()
                    .groupBy("specimen_id").agg(F.sum("count").alias("_recount")))
-        per = per.join(recount, "specimen_id", "left").withColumn("_y", F.coalesce("_recount", "_y"))
+        per = per.join(recount, "specimen_id", "left").withColumn("_y", F.col("_recount"))
     return per.select("specimen_id", "library",
                       F.try_divide(F.col("_y") * 1e6, F.col("library")).alias("y_cpm"),
                       F.try_divide(F.col("_x") * 1e6, F.col("library")).alias("x_cpm"))
@@ -56,15 +58,19 @@ def sex_mismatch_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     scores = sex_chromosome_scores(matrix_of(spark, base_dir), t.gene_annotation, t.y_gene_counts)
     donors = latest_donors(t.donors).select("individual_id", sex_col().alias("recorded_sex"))
-    s = (rnaseq_samples(spark, base_dir).where(F.col("individual_id").isNotNull())
-         .join(donors, "individual_id").join(scores, "specimen_id"))
+    return judged_sex(rnaseq_samples(spark, base_dir).where(F.col("individual_id").isNotNull())
+                      .join(donors, "individual_id").join(scores, "specimen_id"))
+
+
+def judged_sex(s: DataFrame) -> DataFrame:
+    """Predicted sex of scored specimens, and whether it contradicts the recorded one; null and false without a score."""
     medians = s.where(F.col("recorded_sex").isNotNull()).groupBy("study").agg(
         F.percentile(F.when(F.col("recorded_sex") == "female", F.col("y_cpm")), 0.5).alias("female_median"),
         F.percentile(F.when(F.col("recorded_sex") == "male", F.col("y_cpm")), 0.5).alias("male_median"))
     j = s.join(medians, "study")
     separated = F.col("male_median") > F.col("female_median")
     nearer_male = F.abs(F.col("y_cpm") - F.col("male_median")) < F.abs(F.col("y_cpm") - F.col("female_median"))
-    predicted = F.when(separated, F.when(nearer_male, F.lit("male")).otherwise(F.lit("female")))
+    predicted = F.when(separated & F.col("y_cpm").isNotNull(), F.when(nearer_male, F.lit("male")).otherwise(F.lit("female")))
     out = j.withColumn("predicted_sex", predicted)
     return out.select(
         "specimen_id", "individual_id", "study", "recorded_sex", "predicted_sex", "y_cpm", "x_cpm",

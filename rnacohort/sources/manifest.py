@@ -110,12 +110,21 @@ def outdated(manifest: DataFrame) -> DataFrame:
     """Current artifacts that rest on a replaced one, directly or through others.
 
     ``(artifact_id, parent_id, name, replaced_inputs, direct)``; ``direct``
-    tells whether one of its own inputs was replaced.
+    tells whether one of its own inputs was replaced.  The search starts at the
+    replaced artifacts and follows their users, so lineage that holds none of
+    them is never walked.
     """
+    checkpoint_root(manifest.sparkSession)
     current = resolve_current(manifest).select("artifact_id", "parent_id", "name")
-    replaced = manifest.join(current, "artifact_id", "left_anti").select(F.col("artifact_id").alias("ancestor_id"))
-    return (lineage_closure(manifest).join(replaced, "ancestor_id", "left_semi").groupBy("artifact_id")
-            .agg(F.count_distinct("ancestor_id").alias("replaced_inputs"), (F.min("depth") == 1).alias("direct"))
+    uses = lineage_edges(manifest).withColumnRenamed("ancestor_id", "via").checkpoint()
+    replaced = manifest.join(current, "artifact_id", "left_anti").select(F.col("artifact_id").alias("via")).distinct()
+    frontier = uses.join(replaced, "via", "left_semi").select("artifact_id", F.col("via").alias("replaced"), F.lit(True).alias("direct"))
+    reached = frontier = frontier.checkpoint()
+    while not frontier.isEmpty():
+        onward = frontier.select(F.col("artifact_id").alias("via"), "replaced").join(uses, "via").select("artifact_id", "replaced").distinct()
+        frontier = onward.join(reached, ["artifact_id", "replaced"], "left_anti").withColumn("direct", F.lit(False)).checkpoint()
+        reached = reached.unionByName(frontier).checkpoint()
+    return (reached.groupBy("artifact_id").agg(F.count("*").alias("replaced_inputs"), F.bool_or("direct").alias("direct"))
             .join(current, "artifact_id").select("artifact_id", "parent_id", "name", "replaced_inputs", "direct"))
 
 

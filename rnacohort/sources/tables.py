@@ -51,6 +51,7 @@ TABLE_SCHEMAS: dict[str, dict[str, T.DataType]] = {
         "individual_id": T.StringType(), "age_death": T.DoubleType(),
         "age_first_ad_dx": T.DoubleType(), "age_at_visit_max": T.DoubleType(),
     },
+    "autopsy_times": {"individual_id": T.StringType(), "pmi_hours": T.DoubleType()},
     "apoe_calls": {
         "individual_id": T.StringType(), "exclude": T.BooleanType(),
         "wgs_e4_dosage": T.IntegerType(), "wes_e4_dosage": T.IntegerType(),

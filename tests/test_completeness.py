@@ -9,7 +9,7 @@ import pytest
 from rnacohort.functions.columns import parse_censored_age
 from rnacohort.operators import impute as im
 from rnacohort.plans import matrix
-from rnacohort.plans.quality import sex_chromosome_scores
+from rnacohort.plans.quality import judged_sex, sex_chromosome_scores
 from rnacohort.sources import manifest as mf
 from rnacohort.sources.delimited import MatrixFormatError, scan_matrix
 from rnacohort.streaming import deliveries
@@ -70,7 +70,17 @@ def test_y_recount_replaces_the_counts_of_its_specimens(spark):
     recount = spark.createDataFrame([("r1", "s1", "y1", 1), ("r1", "s1", "y1", 1), ("r2", "s1", "y1", 1)],
                                     "run_id string, specimen_id string, feature string, count long")
     got = {r.specimen_id: r.y_cpm for r in sex_chromosome_scores(cells, genes, recount).collect()}
-    assert got == {"s1": 200000.0, "s2": 250000.0}
+    assert got == {"s1": 200000.0, "s2": None}
+
+
+def test_only_specimens_with_a_recount_can_contradict_their_recorded_sex(spark):
+    rows = [("f1", "female", 1.0), ("f2", "female", 2.0), ("f3", "female", 90.0), ("f4", "female", None), ("m1", "male", 100.0),
+            ("m2", "male", 110.0), ("m3", "male", 3.0), ("m4", "male", None), ("u1", None, 95.0)]
+    data = [(s, s, "A", sex, y, 1.0) for s, sex, y in rows]
+    found = judged_sex(spark.createDataFrame(
+        data, "specimen_id string, individual_id string, study string, recorded_sex string, y_cpm double, x_cpm double")).collect()
+    assert {r.specimen_id for r in found if r.candidate} == {"f3", "m3"}
+    assert {r.specimen_id: r.predicted_sex for r in found if r.specimen_id in ("f4", "m4", "u1")} == {"f4": None, "m4": None, "u1": "male"}
 
 
 def test_stream_times_do_not_depend_on_the_session_time_zone(spark, scratch_dir):

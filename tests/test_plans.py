@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
+from rnacohort.operators import counts as cn
 from rnacohort.plans import cohorts, donors, matrix, results, specimens
+from rnacohort.sources.tables import Tables
 
 
 def plan_text(df) -> str:
@@ -14,7 +16,7 @@ def plan_text(df) -> str:
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
     text = plan_text(specimens.clean_specimen_meta(spark, small_dir))
     assert "PushedFilters: [IsNotNull(assay), EqualTo(assay,rnaSeq)]" in text
-    counts = plan_text(matrix.log_cpm(spark, small_dir))
+    counts = plan_text(cn.count_matrix(Tables(spark, small_dir).gene_counts))
     assert "Not(In(feature, [N_ambiguous,N_multimapping,N_noFeature,N_unmapped]))" in counts
     summary = plan_text(matrix.split_gene_id(spark, small_dir))
     assert "ReadSchema: struct<feature:string>" in summary
@@ -31,8 +33,15 @@ def test_relational_jobs_stay_in_the_jvm(spark, small_dir):
 def test_matrix_cells_shuffle_on_specimen_and_feature(spark, small_dir):
     """De-duplication and the per-cell sum share one shuffle keyed by (specimen, feature);
     only map-side-combined per-specimen totals are shuffled by specimen alone."""
-    text = plan_text(matrix.log_cpm(spark, small_dir))
+    text = plan_text(cn.log_cpm(cn.count_matrix(Tables(spark, small_dir).gene_counts)))
     assert re.search(r"hashpartitioning\(specimen_id#\d+, feature#\d+", text)
     for line in text.splitlines():
         if re.search(r"Exchange hashpartitioning\(specimen_id#\d+, \d+\)", line):
             assert "partial_sum" in text
+
+
+def test_jobs_on_the_stored_matrix_shuffle_no_counts(spark, small_dir):
+    text = plan_text(matrix.log_cpm(spark, small_dir))
+    cells = next(line for line in text.splitlines() if "BroadcastHashJoin" in line)
+    assert "SortMergeJoin" not in text and "delivered_at" not in text
+    assert "Exchange" not in text[:text.index(cells)]
