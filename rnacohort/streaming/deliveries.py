@@ -10,13 +10,13 @@ Both jobs read the count deliveries with Structured Streaming and write through
   ``batch_id`` (``current_table``).
 
 Late data is never dropped, because a delivery may arrive months after its run.
-For the totals, each batch's rows are stored by run, and only the pairs a batch
-touches are computed anew; the daily counts keep one counter per delivery.
+The totals keep sums and a bitmap of features per delivery instead of its rows;
+the daily counts keep one counter per delivery.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -27,10 +27,13 @@ from rnacohort.sources.tables import TABLE_SCHEMAS, table_path
 
 COUNT_SCHEMA = T.StructType([T.StructField(c, t) for c, t in TABLE_SCHEMAS["gene_counts"].items()])
 
-TOTALS_SCHEMA = T.StructType([
+# What is kept of a delivery: a row for each 32,768 features, with a bitmap of those it has had.
+SEEN_KEY = ("run_id", "specimen_id", "delivered_at", "bucket")
+SEEN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("specimen_id", T.StringType()),
-    T.StructField("latest_delivered_at", T.TimestampType()), T.StructField("deliveries", T.LongType()),
-    T.StructField("library_size", T.LongType()), T.StructField("n_features", T.LongType())])
+    T.StructField("delivered_at", T.TimestampType()), T.StructField("bucket", T.LongType()),
+    T.StructField("bits", T.BinaryType()), T.StructField("library_size", T.LongType()),
+    T.StructField("n_features", T.LongType())])
 
 
 def _source_glob(spark: SparkSession, source: str) -> tuple[str, str | None]:
@@ -71,46 +74,71 @@ def _upsert_sink(dest: str):
     return write
 
 
-def current_table(spark: SparkSession, dest: str, key: list[str], schema: T.StructType) -> DataFrame:
-    """The upserted table: per key, the row written by the latest micro-batch."""
+def current_table(spark: SparkSession, dest: str, key: list[str], schema: T.StructType, where: Column | None = None) -> DataFrame:
+    """The upserted table: per key, the row written by the latest micro-batch among the updates ``where`` holds."""
     try:
         updates = spark.read.schema(T.StructType(schema.fields + [
             T.StructField("batch_id", T.LongType())])).parquet(f"{dest}/updates")
     except AnalysisException:  # nothing committed yet
         return spark.createDataFrame([], schema)
+    if where is not None:
+        updates = updates.where(where)
     rest = [f.name for f in schema.fields if f.name not in key]
     best = updates.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch_id").alias("_row"))
     return best.select(*key, *[F.col("_row")[c].alias(c) for c in rest])
 
 
-def _totals(rows: DataFrame) -> DataFrame:
-    """Totals of the latest delivery of every pair in ``rows``, which hold all its deliveries."""
-    pair = list(cn.DELIVERY_KEY)
-    deliveries = rows.groupBy(*pair).agg(F.count_distinct("delivered_at").alias("deliveries"))
-    latest = cn.clean_counts(rows, partition_by=cn.DELIVERY_KEY).groupBy(*pair).agg(
-        F.max("delivered_at").alias("latest_delivered_at"),
-        F.sum(F.when(F.col("feature").startswith("N_"), 0).otherwise(F.col("count"))).alias("library_size"),
-        F.count("feature").alias("n_features"))
-    return latest.join(deliveries, pair).select(*TOTALS_SCHEMA.fieldNames())
+def _numbered_features(spark: SparkSession, batch: DataFrame, dest: str, batch_id: int) -> DataFrame:
+    """``(feature, number)`` of all features seen so far; new ones follow the numbers given out before."""
+    path, schema = f"{dest}/features", "feature string, number long, batch_id long"
+    try:
+        known = spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
+    except AnalysisException:  # the first batch
+        known = spark.createDataFrame([], schema)
+    new = batch.select("feature").distinct().join(known, "feature", "left_anti")
+    listed = new.agg(F.array_sort(F.collect_list("feature")).alias("all")).select(F.posexplode("all").alias("at", "feature"))
+    listed.select("feature", (F.col("at") + known.count()).alias("number")).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") <= batch_id).select("feature", "number")
+
+
+def _is_set(bits: str, position: str) -> Column:
+    """Whether a bitmap has the bit at ``position``; false without a bitmap."""
+    byte = F.conv(F.hex(F.substring(bits, F.floor(F.col(position) / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(F.getbit(byte, (F.col(position) % 8).cast("int")) == 1, F.lit(False))
 
 
 def _totals_sink(dest: str):
-    """Store each micro-batch's rows by run, then renew the totals of the pairs it touched."""
-    upsert = _upsert_sink(dest)
+    """Add each micro-batch's new rows to the totals of their deliveries.
+
+    Every delivery keeps a bitmap of the features it has had, so a repeated row
+    is known without its first copy being stored or read. Only the runs that the
+    batch touches are read.
+    """
+    key = [*SEEN_KEY]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").partitionBy("run_id").parquet(f"{dest}/rows/batch_id={batch_id}")
-        stored = spark.read.schema(T.StructType([*COUNT_SCHEMA.fields, T.StructField("batch_id", T.LongType())]))
-        rows = stored.parquet(f"{dest}/rows").where(F.col("batch_id") <= batch_id)
-        touched = rows.where(F.col("batch_id") == batch_id).select(*cn.DELIVERY_KEY).distinct()
-        upsert(_totals(rows.join(touched, list(cn.DELIVERY_KEY), "left_semi")), batch_id)
+        batch = batch.persist()
+        numbers = _numbered_features(spark, batch, dest, batch_id)
+        runs = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
+        before = current_table(spark, dest, key, SEEN_SCHEMA, F.col("run_id").isin(runs) & (F.col("batch_id") < batch_id))
+        rows = batch.dropDuplicates(list(cn.ROW_KEY)).join(numbers, "feature").withColumns(
+            {"bucket": F.bitmap_bucket_number("number"), "position": F.bitmap_bit_position("number")})
+        new = rows.join(before.select(*key, "bits"), key, "left").where(~_is_set("bits", "position"))
+        added = new.groupBy(*key).agg(
+            F.bitmap_construct_agg("position").alias("bits"),
+            F.sum(F.when(F.col("feature").startswith("N_"), 0).otherwise(F.col("count"))).alias("library_size"),
+            F.count("*").alias("n_features"))
+        renewed = added.unionByName(before.join(added.select(*key), key, "left_semi")).groupBy(*key).agg(
+            F.bitmap_or_agg("bits").alias("bits"), F.sum("library_size").alias("library_size"), F.sum("n_features").alias("n_features"))
+        renewed.write.mode("overwrite").partitionBy("run_id").parquet(f"{dest}/updates/batch_id={batch_id}")
+        batch.unpersist()
 
     return write
 
 
 def run_delivery_totals(spark: SparkSession, source: str, dest: str, checkpoint: str) -> DataFrame:
-    """Process all deliveries available at ``source`` and return the upserted totals.
+    """Process all deliveries available at ``source`` and return the totals of every pair's latest one.
 
     Calling it again with the same ``checkpoint`` and ``dest`` resumes where the
     previous run stopped: committed batches are neither lost nor doubled.
@@ -120,7 +148,12 @@ def run_delivery_totals(spark: SparkSession, source: str, dest: str, checkpoint:
              .foreachBatch(_totals_sink(dest))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return current_table(spark, dest, ["run_id", "specimen_id"], TOTALS_SCHEMA)
+    deliveries = current_table(spark, dest, [*SEEN_KEY], SEEN_SCHEMA).groupBy(*cn.DELIVERY_KEY, "delivered_at").agg(
+        F.sum("library_size").alias("library_size"), F.sum("n_features").alias("n_features"))
+    latest = deliveries.groupBy(*cn.DELIVERY_KEY).agg(
+        F.max("delivered_at").alias("latest_delivered_at"), F.count("*").alias("deliveries"),
+        F.max_by(F.struct("library_size", "n_features"), "delivered_at").alias("last"))
+    return latest.select(*cn.DELIVERY_KEY, "latest_delivered_at", "deliveries", "last.*")
 
 
 DAILY_SCHEMA = T.StructType([
