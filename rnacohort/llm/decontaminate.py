@@ -32,7 +32,10 @@ MIN_CHARS = 24
 #: Shared q-grams a band needs at least; short passages are allowed fewer edits to keep to it.
 MIN_SHARED = 4
 #: Passage characters indexed at once; a larger benchmark is searched for in several passes.
-INDEX_CHARS = 20_000_000
+#: The index takes about 31 bytes for each, in every worker process.
+INDEX_CHARS = 4_000_000
+#: Shared q-grams of one text that are counted at once.
+_PART_ENTRIES = 1 << 20
 Q = 8
 _OTHER = bytes(b for b in range(128) if not chr(b).isalnum())
 _MIX, _BITS = np.uint64(0x9E3779B97F4A7C15), 22
@@ -82,18 +85,32 @@ class PassageIndex:
         return cls(passages, edits, size - Q + 1 - Q * edits, values, np.append(first, len(grams)),
                    passage[order], position[order], seen)
 
-    def shared(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Passage and diagonal of every q-gram that ``text`` has in common with one."""
+    def _entries(self, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Index entries of the q-grams ``row``, and for each the place in ``row`` it belongs to."""
+        times = self.first[row + 1] - self.first[row]
+        entry = np.repeat(self.first[row] - (np.cumsum(times) - times), times) + np.arange(times.sum())
+        return entry, np.repeat(np.arange(len(row)), times)
+
+    def shared(self, text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Passage and diagonal of the q-grams that ``text`` has in common with a passage, in parts of bounded size.
+
+        Only passages that share as many as one occurrence needs are listed. A long run
+        of one character meets such a run in a passage as often as their lengths multiplied.
+        """
         grams = _grams(text)
-        at = np.flatnonzero(self.seen[_slot(grams)])
+        at = np.flatnonzero(self.seen[_slot(grams)]) if len(self.grams) else np.empty(0, np.int64)
         row = np.searchsorted(self.grams, grams[at])
         row[row == len(self.grams)] = 0
-        same = self.grams[row] == grams[at] if len(self.grams) else np.zeros(len(at), bool)
+        same = self.grams[row] == grams[at] if len(at) else np.zeros(0, bool)
         at, row = at[same], row[same]
-        times = self.first[row + 1] - self.first[row]
-        entry = np.repeat(self.first[row] - np.concatenate(([0], np.cumsum(times)[:-1])), times) + np.arange(times.sum()) \
-            if len(row) else np.empty(0, np.int64)
-        return self.passage[entry], np.repeat(at, times) - self.position[entry]
+        distinct, times = np.unique(row, return_counts=True)
+        entry, of = self._entries(distinct)
+        enough = np.bincount(self.passage[entry], times[of], len(self.passages)) >= self.needed
+        so_far = np.cumsum(self.first[row + 1] - self.first[row])
+        for part in np.split(np.arange(len(row)), np.flatnonzero(np.diff(so_far // _PART_ENTRIES)) + 1):
+            entry, of = self._entries(row[part])
+            keep = enough[self.passage[entry]]
+            yield self.passage[entry[keep]], at[part][of[keep]] - self.position[entry[keep]]
 
     def regions(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Passage and lowest diagonal of each band with enough shared q-grams.
@@ -101,13 +118,16 @@ class PassageIndex:
         A band is twice as wide as the edits can reach and starts every half
         width, so each occurrence lies wholly within one.
         """
-        passage, diagonal = self.shared(text)
-        width = self.edits[passage] + 1
-        enough = np.bincount(passage, minlength=len(self.passages))[passage] >= self.needed[passage]
-        passage, half = passage[enough], np.floor_divide(diagonal, width)[enough]
-        low, span = (half.min() - 1, half.max() - half.min() + 2) if len(half) else (0, 1)
-        key, count = np.unique(np.concatenate((passage * span + half - low, passage * span + half - 1 - low)), return_counts=True)
-        key = key[count >= self.needed[key // span]]
+        low = -max(map(len, self.passages), default=0) - 1
+        span = len(text) - low + 1
+        keys, counts = [], []
+        for passage, diagonal in self.shared(text):
+            half = np.floor_divide(diagonal, self.edits[passage] + 1)
+            key, count = np.unique(np.concatenate((passage * span + half - low, passage * span + half - 1 - low)), return_counts=True)
+            keys.append(key)
+            counts.append(count)
+        key, part_of = np.unique(np.concatenate(keys), return_inverse=True)
+        key = key[np.bincount(part_of, np.concatenate(counts), len(key)) >= self.needed[key // span]]
         return key // span, (key % span + low) * (self.edits[key // span] + 1)
 
 
@@ -205,6 +225,7 @@ def find_passages(spark: SparkSession, docs: DataFrame, passages: DataFrame, id_
     changed bytes of letters and digits. Occurrences of one passage in a text do not
     overlap. Null and empty texts and passages match nothing. Passages are cut
     into blocks of bounded size, and each block is looked for in all documents.
+    Repeated rows are searched each for themselves; empty tables give no rows.
     """
     id_type, item_type = docs.schema[id_col].dataType.simpleString(), passages.schema[item_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")

@@ -53,3 +53,12 @@ def test_large_benchmarks_are_searched_in_blocks(spark, documents, monkeypatch):
     found = decontaminate.find_passages(spark, docs, items).collect()
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 0), (1, 1), (2, 2)]
     assert decontaminate.drop_leaks(spark, docs, items).count() == 0
+
+
+def test_long_runs_of_one_character_are_counted_in_parts():
+    index = decontaminate.PassageIndex.of(["0" * 200, "the quick brown fox jumps over the lazy dog"])
+    text = b"0" * 60_000 + b"thequickbrownfoxjumpsoverthelazydog"
+    assert max(len(passage) for passage, _ in index.shared(text)) < 2 * decontaminate._PART_ENTRIES
+    passage, low = index.regions(text)
+    assert set(passage) == {0, 1} and low[passage == 0].max() > 59_000
+    assert any(d <= 60_000 <= d + 2 * int(index.edits[1]) + 1 for d in low[passage == 1])
