@@ -1,10 +1,10 @@
 """Near-duplicate embeddings by NN-descent.
 
 A first neighbour graph comes from random hyperplane buckets. Rounds of
-neighbours-of-neighbours joins refine it: whoever share a neighbour are compared
-with each other. Lists of few neighbours cannot hold all links of a tight group,
-so links are not read from them: every comparison reports which of its vectors
-links at the threshold connect. The members of each connected group are then
+neighbours-of-neighbours joins refine it until few lists change: whoever share a
+neighbour are compared with each other. A list that is full of links is enlarged
+in each round. Even so it need not hold all links of a tight group of thousands, so
+every comparison also reports which of its vectors links at the threshold connect. The members of each connected group are then
 compared exactly. A brute-force
 audit of sampled vectors decides whether another search with new hyperplanes is
 needed.
@@ -12,6 +12,7 @@ needed.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 
@@ -28,7 +29,10 @@ MIN_COSINE = 0.9
 NEIGHBOURS = 6
 #: Neighbours that others' lists add to a vector in a round.
 REVERSE_NEIGHBOURS = 6
-DESCENT_ROUNDS = 2
+#: Rounds go on while more than this share of the lists' entries is new.
+FEW_CHANGES = 0.1
+#: Longest list of a vector whose neighbours are all links; it doubles up to here.
+MOST_NEIGHBOURS = 24
 #: Least number of independent bucketings for the first graph, and vectors a bucket holds on average.
 TABLES, BUCKET = 8, 64
 #: Vectors compared at once; larger buckets are split, larger groups compared part by part.
@@ -123,11 +127,16 @@ def _bucketed(vectors: DataFrame, tables: int, bits: int, seed: int) -> DataFram
         F.collect_list(F.struct("id", "vector")).alias("members")).where(F.size("members") > 1)
 
 
-def _best_lists(found: DataFrame, count: int) -> DataFrame:
-    """The ``count`` nearest distinct neighbours of every vector, and all that it is joined with."""
-    order = Window.partitionBy("id", "joined").orderBy(F.desc("cosine"), "other")
-    return found.groupBy("id", "other", "joined").agg(F.max("cosine").alias("cosine")).withColumn("place", F.row_number().over(order)).where(
-        F.col("joined") | (F.col("place") <= count)).select("id", "other", "cosine", "joined")
+def _best_lists(found: DataFrame, longest: int, min_cosine: float) -> DataFrame:
+    """The ``NEIGHBOURS`` nearest distinct neighbours of every vector, and all that it is joined with.
+
+    Where these are all links, the list is saturated and holds further links, up to ``longest`` in all.
+    """
+    order = Window.partitionBy("id").orderBy(F.desc("cosine"), "other")
+    pairs = found.groupBy("id", "other", "joined").agg(F.max("cosine").alias("cosine"), F.min("round").alias("round"))
+    lists = pairs.where("not joined").withColumn("place", F.row_number().over(order)).where(F.col("place") <= longest).where(
+        (F.col("place") <= NEIGHBOURS) | (F.col("cosine") >= min_cosine)).drop("place")
+    return lists.unionByName(pairs.where("joined"))
 
 
 def hyperplanes(vectors: int) -> int:
@@ -145,24 +154,29 @@ def bucketings(bits: int, min_cosine: float = MIN_COSINE, chance: float = MIN_RE
 
 
 def neighbour_graph(spark: SparkSession, vectors: DataFrame, seed: int, tables: int, bits: int, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """``(id, other, cosine, joined)``: approximate nearest neighbours of every vector of ``(id, vector)``.
+    """``(id, other, cosine, joined, round)``: approximate nearest neighbours of every vector of ``(id, vector)``.
 
     Rows with ``joined`` are no neighbours: they connect vectors that a chain of links at ``min_cosine`` joins.
+    ``round`` tells when a pair was first found.
     """
     schema = "id long, other long, cosine double, joined boolean"
     first = _per_group(_bucketed(vectors, tables, bits, seed), _nearest(NEIGHBOURS, min_cosine), schema)
-    graph = materialize(spark, _best_lists(first, NEIGHBOURS), "neighbours")
-    for _ in range(DESCENT_ROUNDS):
+    graph = materialize(spark, _best_lists(first.withColumn("round", F.lit(0)), NEIGHBOURS, min_cosine), "neighbours")
+    for turn in itertools.count(1):
         chance = Window.partitionBy("other").orderBy(F.xxhash64("id", F.lit(seed)))
         lists = graph.where("not joined")
         reverse = lists.withColumn("place", F.row_number().over(chance)).where(F.col("place") <= REVERSE_NEIGHBOURS)
-        around = lists.select(F.col("id").alias("centre"), F.col("other").alias("id")).unionByName(
-            reverse.select(F.col("other").alias("centre"), "id")).distinct()
+        around = lists.select(F.col("id").alias("centre"), F.col("other").alias("id"), "round").unionByName(
+            reverse.select(F.col("other").alias("centre"), "id", "round")).groupBy("centre", "id").agg(F.max("round").alias("round"))
         groups = around.join(vectors, "id").groupBy("centre", F.size("vector")).agg(
-            F.collect_list(F.struct("id", "vector")).alias("members")).where(F.size("members") > 1)
-        closer = _per_group(groups, _nearest(2, min_cosine), schema)
-        graph = materialize(spark, _best_lists(graph.unionByName(closer), NEIGHBOURS), "neighbours")
-    return graph
+            F.collect_list(F.struct("id", "vector")).alias("members"), F.max("round").alias("latest")).where(
+            (F.size("members") > 1) & (F.col("latest") == turn - 1))  # older neighbours have met before
+        closer = _per_group(groups, _nearest(2, min_cosine), schema).withColumn("round", F.lit(turn))
+        longest = min(NEIGHBOURS * 2 ** turn, MOST_NEIGHBOURS)
+        graph = materialize(spark, _best_lists(graph.unionByName(closer), longest, min_cosine), "neighbours")
+        changed = graph.where("not joined").agg(F.avg((F.col("round") == turn).cast("double"))).first()[0]
+        if (changed or 0) <= FEW_CHANGES:
+            return graph
 
 
 def _links_within(min_cosine: float) -> Callable:
