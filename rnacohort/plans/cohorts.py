@@ -364,10 +364,9 @@ def cohort_age_views(spark: SparkSession, base_dir: str) -> DataFrame:
                       inp.t.true_ages.select(F.col("individual_id").alias("individualID"), "age_death"), "individualID", "left")
                       .select(*cols)))
     root = output_path(spark, "age_views")
-    write_table(censored, f"{root}/censored", partition_by=("study",))
-    write_table(uncensored, f"{root}/uncensored", partition_by=("study",))
-    return (spark.read.parquet(f"{root}/censored").withColumn("view", F.lit("censored"))
-            .unionByName(spark.read.parquet(f"{root}/uncensored").withColumn("view", F.lit("uncensored"))))
+    views = {name: materialize(spark, view, "age_views", ("study",), f"{root}/{name}")
+             for name, view in (("censored", censored), ("uncensored", uncensored))}
+    return views["censored"].withColumn("view", F.lit("censored")).unionByName(views["uncensored"].withColumn("view", F.lit("uncensored")))
 
 
 def _mayo_with_donor(inp: Inputs, covariates: DataFrame | None = None) -> DataFrame:
@@ -460,8 +459,8 @@ def _write_subsets(spark: SparkSession, base_dir: str, root: str) -> tuple[DataF
     """Covariates and counts of every (cohort, tissue, trait) subset, each written to its own partition."""
     inp, by = Inputs(spark, base_dir), ["study", "tissue", "trait"]
     cov = materialize(spark, trait_subsets_long(inp, _imputed_pmi(spark, base_dir)), "trait_subsets", by, f"{root}/covariates")
-    write_table(subset_counts(inp, cov, by).repartition(*by, "feature"), f"{root}/counts", partition_by=by)
-    return cov, spark.read.parquet(f"{root}/counts")
+    counts = subset_counts(inp, cov, by).repartition(*by, "feature")
+    return cov, materialize(spark, counts, "subset_counts", by, f"{root}/counts")
 
 
 def trait_subsets(spark: SparkSession, base_dir: str, dest: str | None = None) -> DataFrame:

@@ -34,7 +34,10 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def materialize(spark: SparkSession, df: DataFrame, name: str, partition_by: Sequence[str] = (),
                 dest: str | None = None) -> DataFrame:
-    """Write ``df`` as a table (to ``dest`` or a fresh shared folder) and return it read back."""
+    """Write ``df`` as a table (to ``dest`` or a fresh shared folder) and return it read back.
+
+    The schema is passed on, as a partitioned table without rows has no file to read it from.
+    """
     path = dest or output_path(spark, name)
     write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

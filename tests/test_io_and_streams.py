@@ -147,3 +147,10 @@ def test_publish_appends_versioned_row_with_inherited_tags(spark, scratch_dir):
     assert [(t.key, t["values"]) for t in row.annotations] == [("study", ["MSBB"]), ("tissue", ["STG"])]
     assert spark.read.parquet(f"{scratch_dir}/out").count() == 1
     assert mf.read_manifest(spark, path).count() == 3
+
+
+def test_partitioned_table_without_rows_reads_back(spark):
+    from rnacohort.sources.outputs import materialize
+    rows = spark.createDataFrame([("07", 1, 2.5)], "tissue string, n int, value double")
+    assert materialize(spark, rows.limit(0), "empty", ["tissue"]).select(rows.columns).collect() == []
+    assert materialize(spark, rows, "one", ["tissue"]).select(rows.columns).collect() == rows.collect()
