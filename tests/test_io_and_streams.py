@@ -47,6 +47,21 @@ def test_scan_accepts_short_header_and_rejects_ragged_rows(spark, scratch_dir):
         scan_matrix(spark, bad).collect()
 
 
+def test_scan_reads_a_matrix_split_into_parts(spark, scratch_dir):
+    folder = scratch_dir.replace("file:", "")
+    os.makedirs(folder)
+    parts = ["feature\ts1\ts2\ng1\t1\t2\n", "g2\t3\tNA\n", "s3\ts4\ng1\t5\t6\n", "g2\t7\t8\n"]
+    for i, text in enumerate(parts):
+        with open(os.path.join(folder, f"part-{i}.txt"), "w") as fh:
+            fh.write(text)
+    assert sorted(tuple(r) for r in scan_matrix(spark, folder).collect()) == [
+        ("g1", "s1", 1), ("g1", "s2", 2), ("g1", "s3", 5), ("g1", "s4", 6), ("g2", "s1", 3), ("g2", "s2", None), ("g2", "s3", 7), ("g2", "s4", 8)]
+    with open(os.path.join(folder, "part-4.txt"), "w") as fh:
+        fh.write("g3\t1\t2\ng4\t3\n")
+    with pytest.raises(MatrixFormatError):
+        scan_matrix(spark, folder)
+
+
 def test_ingest_is_idempotent(spark, small_dir, scratch_dir):
     dest = f"{scratch_dir}/clean"
     raw = spark.read.parquet(f"{small_dir}/gene_counts.parquet")
