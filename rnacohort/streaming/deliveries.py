@@ -10,7 +10,7 @@ Both jobs read the count deliveries with Structured Streaming and write through
   ``batch_id`` (``current_table``).
 
 Late data is never dropped, because a delivery may arrive months after its run.
-The totals keep sums and a bitmap of features per delivery instead of its rows;
+The totals keep sums and flags of features per delivery instead of its rows;
 the daily counts keep one counter per delivery.
 """
 
@@ -27,12 +27,12 @@ from rnacohort.sources.tables import TABLE_SCHEMAS, table_path
 
 COUNT_SCHEMA = T.StructType([T.StructField(c, t) for c, t in TABLE_SCHEMAS["gene_counts"].items()])
 
-# What is kept of a delivery: a row for each 32,768 features, with a bitmap of those it has had.
+# What is kept of a delivery: a row for each 64 features, with one bit for each that it has had.
 SEEN_KEY = ("run_id", "specimen_id", "delivered_at", "bucket")
 SEEN_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("specimen_id", T.StringType()),
     T.StructField("delivered_at", T.TimestampType()), T.StructField("bucket", T.LongType()),
-    T.StructField("bits", T.BinaryType()), T.StructField("library_size", T.LongType()),
+    T.StructField("bits", T.LongType()), T.StructField("library_size", T.LongType()),
     T.StructField("n_features", T.LongType())])
 
 
@@ -101,38 +101,33 @@ def _numbered_features(spark: SparkSession, batch: DataFrame, dest: str, batch_i
     return spark.read.schema(schema).parquet(path).where(F.col("batch_id") <= batch_id).select("feature", "number")
 
 
-def _is_set(bits: str, position: str) -> Column:
-    """Whether a bitmap has the bit at ``position``; false without a bitmap."""
-    byte = F.conv(F.hex(F.substring(bits, F.floor(F.col(position) / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(F.getbit(byte, (F.col(position) % 8).cast("int")) == 1, F.lit(False))
-
-
 def _totals_sink(dest: str):
     """Add each micro-batch's new rows to the totals of their deliveries.
 
-    Every delivery keeps a bitmap of the features it has had, so a repeated row
-    is known without its first copy being stored or read. Only the runs that the
-    batch touches are read.
+    Every delivery keeps one bit for each feature it has had, so a repeated row
+    is known without its first copy being stored or read. Sums and bits are plain
+    numbers, which Spark adds up by hashing, without sorting the batch.
     """
     key = [*SEEN_KEY]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
         numbers = _numbered_features(spark, batch, dest, batch_id)
-        runs = [r["run_id"] for r in batch.select("run_id").distinct().collect()]
-        before = current_table(spark, dest, key, SEEN_SCHEMA, F.col("run_id").isin(runs) & (F.col("batch_id") < batch_id))
-        rows = batch.dropDuplicates(list(cn.ROW_KEY)).join(numbers, "feature").withColumns(
-            {"bucket": F.bitmap_bucket_number("number"), "position": F.bitmap_bit_position("number")})
-        new = rows.join(before.select(*key, "bits"), key, "left").where(~_is_set("bits", "position"))
-        added = new.groupBy(*key).agg(
-            F.bitmap_construct_agg("position").alias("bits"),
-            F.sum(F.when(F.col("feature").startswith("N_"), 0).otherwise(F.col("count"))).alias("library_size"),
-            F.count("*").alias("n_features"))
-        renewed = added.unionByName(before.join(added.select(*key), key, "left_semi")).groupBy(*key).agg(
-            F.bitmap_or_agg("bits").alias("bits"), F.sum("library_size").alias("library_size"), F.sum("n_features").alias("n_features"))
-        renewed.write.mode("overwrite").partitionBy("run_id").parquet(f"{dest}/updates/batch_id={batch_id}")
-        batch.unpersist()
+        before = current_table(spark, dest, key, SEEN_SCHEMA, F.col("batch_id") < batch_id)
+        counted = F.when(F.col("feature").startswith("N_"), 0).otherwise(F.col("count"))
+        rows = batch.join(F.broadcast(numbers), "feature").select(*SEEN_KEY[:3], "number", counted.alias("counted"))
+        rows = rows.repartition(*cn.DELIVERY_KEY).groupBy(*SEEN_KEY[:3], "number").agg(F.max("counted").alias("counted")).withColumns(
+            {"bucket": F.floor(F.col("number") / 64), "position": (F.col("number") % 64).cast("int")})
+        if batch_id:
+            seen = F.coalesce(F.getbit("bits", "position") == 1, F.lit(False))
+            rows = rows.join(before.select(*key, "bits"), key, "left").where(~seen).drop("bits")
+        added = rows.groupBy(*key).agg(
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("position"))).alias("bits"),
+            F.sum("counted").alias("library_size"), F.count("*").alias("n_features"))
+        if batch_id:
+            added = added.unionByName(before.join(added.select(*key), key, "left_semi")).groupBy(*key).agg(
+                F.bit_or("bits").alias("bits"), F.sum("library_size").alias("library_size"), F.sum("n_features").alias("n_features"))
+        added.write.mode("overwrite").parquet(f"{dest}/updates/batch_id={batch_id}")
 
     return write
 

@@ -106,6 +106,14 @@ def test_stream_totals_resume_without_double_counting(spark, scratch_dir):
     assert as_rows(got) == as_rows(want) == as_rows(again)
 
 
+def test_stream_totals_write_no_folder_per_run(spark, scratch_dir):
+    rows = [(f"r{i}", "s1", f"g{j}", 1 << 40, T0) for i in range(20) for j in range(70)] * 2
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch_dir}/many/p1")
+    got = deliveries.run_delivery_totals(spark, f"{scratch_dir}/many/*", f"{scratch_dir}/mt", f"{scratch_dir}/mc")
+    assert {(r.run_id, r.library_size, r.n_features) for r in got.collect()} == {(f"r{i}", 70 << 40, 70) for i in range(20)}
+    assert len(spark.read.parquet(f"{scratch_dir}/mt/updates").inputFiles()) <= 8
+
+
 def test_stream_daily_counts_use_utc_days(spark, scratch_dir):
     src = f"{scratch_dir}/daily"
     rows = spark.createDataFrame([("r1", "s1", "g1", 1, T0), ("r1", "s1", "g1", 1, T0), ("r2", "s2", "g1", 1, T0),
