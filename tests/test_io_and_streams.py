@@ -172,6 +172,15 @@ def test_publish_appends_versioned_row_with_inherited_tags(spark, scratch_dir):
     assert mf.read_manifest(spark, path).count() == 3
 
 
+def test_few_partitions_are_written_without_a_sort(spark, scratch_dir):
+    from rnacohort.sources.outputs import write_table
+    rows = spark.range(200).selectExpr("id % 3 as part", "199 - id as n").coalesce(1)
+    write_table(rows, f"{scratch_dir}/parts", ["part"], few=True)
+    back = spark.read.parquet(f"{scratch_dir}/parts")
+    assert sorted((r.part, r.n) for r in back.collect()) == sorted((r.part, r.n) for r in rows.collect())
+    assert len(back.inputFiles()) == 3 and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_partitioned_table_without_rows_reads_back(spark):
     from rnacohort.sources.outputs import materialize
     rows = spark.createDataFrame([("07", 1, 2.5)], "tissue string, n int, value double")
