@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rnacohort.functions.columns import gene_id
+from rnacohort.operators.counts import short_table
 from rnacohort.plans.donors import latest_donors, sex_col
 from rnacohort.operators.specimens import RNASEQ
 from rnacohort.plans.matrix import matrix_of, rnaseq_samples, values_of
@@ -87,7 +88,7 @@ def outlier_scores(values: DataFrame, samples: DataFrame) -> DataFrame:
     """
     group = ["study", "tissue"]
     tagged = values.join(samples, "specimen_id")
-    profile = tagged.groupBy(*group, "feature").agg(F.avg("value").alias("typical"))
+    profile = short_table(tagged.groupBy(*group, "feature").agg(F.avg("value").alias("typical")))
     similar = tagged.join(profile, [*group, "feature"]).groupBy("specimen_id", *group).agg(
         F.corr("value", "typical").alias("similarity"))
     similar = similar.withColumn("similarity", F.nanvl("similarity", F.lit(None).cast("double")))

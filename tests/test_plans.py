@@ -45,3 +45,16 @@ def test_jobs_on_the_stored_matrix_shuffle_no_counts(spark, small_dir):
     cells = next(line for line in text.splitlines() if "BroadcastHashJoin" in line)
     assert "SortMergeJoin" not in text and "delivered_at" not in text
     assert "Exchange" not in text[:text.index(cells)]
+
+
+def test_outlier_scores_do_not_shuffle_cells_for_the_typical_profile(spark):
+    from rnacohort.plans.quality import outlier_scores
+    values = spark.createDataFrame([(f"s{i}", f"g{j}", float(i * j % 5)) for i in range(4) for j in range(6)], "specimen_id string, feature string, value double")
+    samples = spark.createDataFrame([(f"s{i}", "A", "x") for i in range(4)], "specimen_id string, study string, tissue string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        text = outlier_scores(values, samples)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in text and not re.search(r"SortMergeJoin \[[^]]*feature", text)
