@@ -1,61 +1,95 @@
 """Per-gene, per-group statistics of an expression or count matrix.
 
 All statistics are grouped aggregates over the long matrix joined to a
-specimen-to-group table (one row per specimen, a broadcast candidate).  Exact
-quartiles use ``percentile``, which buffers one group's values: a group is one
-gene in one tissue, so its size is bounded by the number of specimens of that
-tissue, never by the matrix size.  ``percentile_approx`` is offered for
-matrices whose groups are too large to buffer; it is never used where the
-result must match R's type-7 quartiles.
+specimen-to-group table (one short row per specimen, broadcast).  Quartiles are
+exact: values are first counted by coarse parts of their range, and only those
+in a part that holds a quartile are then put in order.  No group's values are
+ever gathered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rnacohort.functions.columns import gene_id
+from rnacohort.operators.counts import short_table
+from rnacohort.session import checkpoint_root
 
 SUMMARY_COLUMNS = ("ensembl_gene_id", "minimumLogCPM", "quartile1LogCPM", "medianLogCPM",
                    "meanLogCPM", "quartile3LogCPM", "maximumLogCPM", "tissue")
+QUARTILES = (0.25, 0.5, 0.75)
+#: Parts into which a unit of the values' range is cut to find where a quantile lies.
+PARTS = 4
 
 
 def with_groups(values: DataFrame, samples: DataFrame, group: str, key: str = "specimen_id") -> DataFrame:
     """Matrix cells of specimens that belong to a group, tagged with the group."""
     groups = samples.select(key, group).where(F.col(group).isNotNull()).dropDuplicates([key])
-    return values.join(groups, key)
+    return values.join(short_table(groups), key)
+
+
+def ranked_values(cells: DataFrame, keys: Sequence[str], ranks: Sequence[Column]) -> DataFrame:
+    """Per key: ``n`` values, ``rows``, ``low``, ``mean``, ``high`` and ``at``, the values at the given ranks.
+
+    Ranks count from 0 and are expressions over ``n``; ``at`` maps each to its value.
+    """
+    cells = cells.select(*keys, "value", F.floor(F.col("value") * PARTS).alias("part"))
+    parts = cells.groupBy(*keys, "part").agg(
+        F.count("value").alias("inside"), F.count("*").alias("rows"), F.sum("value").alias("total"),
+        F.min("value").alias("low"), F.max("value").alias("high"))
+    group = Window.partitionBy(*keys)
+    through = F.sum("inside").over(group.orderBy("part").rowsBetween(Window.unboundedPreceding, 0))
+    checkpoint_root(cells.sparkSession)
+    parts = parts.checkpoint().withColumns({"n": F.sum("inside").over(group), "before": through - F.col("inside")})
+    held = F.filter(F.array_distinct(F.array(*[r.cast("long") for r in ranks])),
+                    lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("inside")))
+    wanted = short_table(parts.select(*keys, "part", "before", held.alias("held")).where(F.size("held") > 0)
+                         .withColumn("place", F.monotonically_increasing_id()))
+    near = cells.join(wanted.select(*keys, "part", "place"), [*keys, "part"]).select("place", "value")
+    ordered = near.withColumn("rank", F.row_number().over(Window.partitionBy("place").orderBy("value")) - 1)
+    found = ordered.join(wanted.drop("part"), "place").withColumn("rank", F.col("rank") + F.col("before")).where(
+        F.array_contains("held", F.col("rank")))
+    at = found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at"))
+    totals = parts.groupBy(*keys).agg(
+        F.sum("inside").alias("n"), F.sum("rows").alias("rows"), F.min("low").alias("low"),
+        F.try_divide(F.sum("total"), F.sum("inside")).alias("mean"), F.max("high").alias("high"))
+    return totals.join(at, list(keys), "left")
+
+
+def distributions(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: minimum, type-7 quartiles, mean and maximum of ``value``, under the summary's column names."""
+    positions = [F.lit(p) * (F.col("n") - 1) for p in QUARTILES]
+    found = ranked_values(cells, keys, [f(p) for p in positions for f in (F.floor, F.ceil)])
+
+    def quartile(position: Column) -> Column:
+        below, above = F.floor(position), F.ceil(position)
+        between = (above - position) * F.col("at")[below] + (position - below) * F.col("at")[above]
+        return F.when(below == above, F.col("at")[below]).otherwise(between)
+
+    first, median, third = map(quartile, positions)
+    return found.select(*keys, F.col("low").alias("minimumLogCPM"), first.alias("quartile1LogCPM"), median.alias("medianLogCPM"),
+                        F.col("mean").alias("meanLogCPM"), third.alias("quartile3LogCPM"), F.col("high").alias("maximumLogCPM"))
 
 
 def expression_summary(values: DataFrame, samples: DataFrame, group: str = "tissue_code") -> DataFrame:
     """Per gene ID and group: min, type-7 quartiles, mean and max of ``value``."""
     tagged = with_groups(values, samples, group).withColumn("ensembl_gene_id", gene_id("feature"))
-    agg = tagged.groupBy("ensembl_gene_id", group).agg(
-        F.min("value").alias("minimumLogCPM"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
-        F.avg("value").alias("meanLogCPM"),
-        F.max("value").alias("maximumLogCPM"))
-    return agg.select(
-        "ensembl_gene_id", "minimumLogCPM", F.col("_q")[0].alias("quartile1LogCPM"),
-        F.col("_q")[1].alias("medianLogCPM"), "meanLogCPM", F.col("_q")[2].alias("quartile3LogCPM"),
-        "maximumLogCPM", F.col(group).alias("tissue"))
+    return distributions(tagged, ["ensembl_gene_id", group]).withColumnRenamed(group, "tissue").select(*SUMMARY_COLUMNS)
 
 
 def approx_quantiles(values: DataFrame, samples: DataFrame, group: str = "tissue_code",
-                     probs: Sequence[float] = (0.25, 0.5, 0.75), accuracy: int = 10_000) -> DataFrame:
-    """Per group and feature: exact specimen count and approximate quantiles.
+                     probs: Sequence[float] = QUARTILES) -> DataFrame:
+    """Per group and feature: the specimen count and, for each quantile, the value of the specimen nearest to it.
 
-    ``accuracy`` bounds the rank error to ``n / accuracy``; the sketch is a
-    fixed-size mergeable summary, so memory per group stays constant however
-    many specimens it has.
+    Quantiles are not interpolated, so each is a value that occurs in the group.
     """
-    tagged = with_groups(values, samples, group)
-    agg = tagged.groupBy(group, "feature").agg(
-        F.count("*").alias("n_specimens"),
-        F.percentile_approx("value", list(probs), accuracy).alias("_q"))
-    return agg.select(group, "feature", "n_specimens",
-                      *[F.col("_q")[i].alias(f"q{i + 1}") for i in range(len(probs))])
+    ranks = [F.greatest(F.ceil(F.lit(p) * F.col("n")), F.lit(1)) - 1 for p in probs]
+    found = ranked_values(with_groups(values, samples, group), [group, "feature"], ranks)
+    return found.select(group, "feature", F.col("rows").alias("n_specimens"),
+                        *[F.col("at")[r].alias(f"q{i + 1}") for i, r in enumerate(ranks)])
 
 
 def detection_by_group(matrix: DataFrame, samples: DataFrame, group: str = "tissue_code") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -180,3 +181,35 @@ def test_resolve_current_version(spark):
     m = spark.createDataFrame([("a1", "F", "x", 1, T0), ("a2", "F", "x", 2, T0), ("a3", "F", "x", 2, T0 + dt.timedelta(1))],
                               "artifact_id string, parent_id string, name string, version int, created_at timestamp")
     assert rows(mf.resolve_current(m), "name", "artifact_id", "version", "versions") == [("x", "a3", 2, 3)]
+
+
+def test_matrix_of_repeated_and_shared_specimens(spark):
+    later = T0 + dt.timedelta(days=3)
+    raw = spark.createDataFrame([
+        ("r1", "alone", "g1", 5, T0), ("r1", "alone", "g2", 0, T0), ("r1", "alone", "N_unmapped", 3, T0),
+        ("r1", "copied", "g1", 4, T0), ("r1", "copied", "g1", 4, T0), ("r1", "copied", "g2", 1, T0),
+        ("r1", "pool", "g1", 2, T0), ("r1", "pool", "g1", 2, T0), ("r2", "pool", "g1", 2, T0), ("r3", "pool", "g1", 2, T0),
+        ("r3", "pool", "g1", 9, later), ("r3", "pool", "g2", 8, later),
+    ], "run_id string, specimen_id string, feature string, count long, delivered_at timestamp")
+    assert rows(cn.count_matrix(raw), "specimen_id", "feature", "count") == [
+        ("alone", "g1", 5), ("alone", "g2", 0), ("copied", "g1", 4), ("copied", "g2", 1), ("pool", "g1", 13), ("pool", "g2", 8)]
+    described = rows(cn.described_deliveries(raw), "run_id", "specimen_id", "repeats", "shared")
+    assert described == [("r1", "alone", False, False), ("r1", "copied", True, False), ("r1", "pool", True, True),
+                         ("r2", "pool", False, True), ("r3", "pool", False, True)]
+    report = rows(cn.count_validation_report(raw), "run_id", "specimen_id", "n_rows", "n_features", "missing_features", "summary_rows")
+    assert report == [("r1", "alone", 3, 3, 0, 1), ("r1", "copied", 2, 2, 1, 0), ("r1", "pool", 1, 1, 2, 0),
+                      ("r2", "pool", 1, 1, 2, 0), ("r3", "pool", 2, 2, 1, 0)]
+
+
+def test_quartiles_are_exact_without_gathering_a_group(spark):
+    rng = np.random.default_rng(1)
+    groups = {"a": rng.normal(5, 2, 101), "b": np.round(rng.normal(0, 1, 50), 1), "c": np.array([3.25]), "d": np.full(7, -1.5)}
+    values = spark.createDataFrame([(k, f"{k}{i}", float(v)) for k, vs in groups.items() for i, v in enumerate(vs)],
+                                   "feature string, specimen_id string, value double")
+    samples = values.select("specimen_id", F.lit("T").alias("tissue_code"))
+    summary = su.expression_summary(values, samples)
+    assert "percentile" not in summary._jdf.queryExecution().executedPlan().toString()
+    found = {r.ensembl_gene_id: tuple(r)[1:7] for r in summary.collect()}
+    for k, v in groups.items():
+        q = np.percentile(v, [25, 50, 75])
+        assert found[k] == pytest.approx((v.min(), q[0], q[1], v.mean(), q[2], v.max()))

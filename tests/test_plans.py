@@ -58,3 +58,24 @@ def test_outlier_scores_do_not_shuffle_cells_for_the_typical_profile(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" in text and not re.search(r"SortMergeJoin \[[^]]*feature", text)
+
+
+def test_plain_deliveries_enter_the_matrix_without_a_shuffle(spark, small_dir):
+    text = plan_text(cn.count_matrix(Tables(spark, small_dir).gene_counts))
+    cells = text[text.index("Union"):text.index("HashAggregate", text.index("Union"))]
+    assert "BroadcastHashJoin" in cells and "Exchange hashpartitioning" not in cells
+
+
+def test_values_meet_short_tables_without_a_shuffle(spark):
+    from rnacohort.operators import impute, summaries
+    values = spark.createDataFrame([("s1", "g1", 1.0), ("s2", "g1", 2.0)], "specimen_id string, feature string, value double")
+    samples = spark.createDataFrame([("s1", "d1", "x"), ("s2", "d1", "x")], "specimen_id string, individual_id string, tissue string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        joined = [impute.donor_means(values, samples, values.select("feature").distinct()), summaries.with_groups(values, samples, "tissue"),
+                  cn.restrict_to_panel(values, spark.createDataFrame([("g1",)], "x string"))]
+        assert all("SortMergeJoin" not in plan_text(df) for df in joined)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert joined[0].first().mean_value == 1.5
