@@ -70,6 +70,14 @@ def test_ingest_is_idempotent(spark, small_dir, scratch_dir):
     assert first == again == cn.clean_counts(raw).count()
 
 
+def test_ingest_writes_runs_side_by_side_instead_of_sorting_by_run(spark, small_dir, scratch_dir, monkeypatch):
+    written, write = [], matrix.write_table
+    monkeypatch.setattr(matrix, "write_table", lambda df, path, **how: written.append(how) or write(df, path, **how))
+    raw = spark.read.parquet(f"{small_dir}/gene_counts.parquet")
+    assert matrix.ingest_counts(spark, raw, f"{scratch_dir}/clean").count() == cn.clean_counts(raw).count()
+    assert [how["few"] for how in written if "partition_by" in how] == [True]
+
+
 def _batch_totals(raw):
     clean = cn.clean_counts(raw)
     per = raw.groupBy("run_id", "specimen_id").agg(
