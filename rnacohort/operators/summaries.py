@@ -23,6 +23,8 @@ SUMMARY_COLUMNS = ("ensembl_gene_id", "minimumLogCPM", "quartile1LogCPM", "media
 QUARTILES = (0.25, 0.5, 0.75)
 #: Parts into which a unit of the values' range is cut to find where a quantile lies.
 PARTS = 4
+#: The part of missing values, below all others.
+NO_PART = -2**63
 
 
 def with_groups(values: DataFrame, samples: DataFrame, group: str, key: str = "specimen_id") -> DataFrame:
@@ -31,15 +33,16 @@ def with_groups(values: DataFrame, samples: DataFrame, group: str, key: str = "s
     return values.join(short_table(groups), key)
 
 
-def ranked_values(cells: DataFrame, keys: Sequence[str], ranks: Sequence[Column]) -> DataFrame:
-    """Per key: ``n`` values, ``rows``, ``low``, ``mean``, ``high`` and ``at``, the values at the given ranks.
+def ranked_values(cells: DataFrame, keys: Sequence[str], ranks: Sequence[Column], extent: bool = True) -> DataFrame:
+    """Per key: ``n`` values, ``rows``, ``at``, the values at the given ranks, and with ``extent`` also ``low``, ``mean`` and ``high``.
 
     Ranks count from 0 and are expressions over ``n``; ``at`` maps each to its value.
     """
-    cells = cells.select(*keys, "value", F.floor(F.col("value") * PARTS).alias("part"))
-    parts = cells.groupBy(*keys, "part").agg(
-        F.count("value").alias("inside"), F.count("*").alias("rows"), F.sum("value").alias("total"),
-        F.min("value").alias("low"), F.max("value").alias("high"))
+    # Missing values have a part of their own. As no part is NULL, joins need not work out every value twice to rule that out.
+    part = F.coalesce(F.floor(F.col("value") * PARTS), F.lit(NO_PART))
+    cells = cells.select(*keys, "value", part.alias("part"))
+    sums = [F.sum("value").alias("total"), F.min("value").alias("low"), F.max("value").alias("high")] if extent else []
+    parts = cells.groupBy(*keys, "part").agg(F.count("value").alias("inside"), F.count("*").alias("rows"), *sums)
     group = Window.partitionBy(*keys)
     through = F.sum("inside").over(group.orderBy("part").rowsBetween(Window.unboundedPreceding, 0))
     checkpoint_root(cells.sparkSession)
@@ -53,9 +56,8 @@ def ranked_values(cells: DataFrame, keys: Sequence[str], ranks: Sequence[Column]
     found = ordered.join(wanted.drop("part"), "place").withColumn("rank", F.col("rank") + F.col("before")).where(
         F.array_contains("held", F.col("rank")))
     at = found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at"))
-    totals = parts.groupBy(*keys).agg(
-        F.sum("inside").alias("n"), F.sum("rows").alias("rows"), F.min("low").alias("low"),
-        F.try_divide(F.sum("total"), F.sum("inside")).alias("mean"), F.max("high").alias("high"))
+    whole = [F.min("low").alias("low"), F.try_divide(F.sum("total"), F.sum("inside")).alias("mean"), F.max("high").alias("high")] if extent else []
+    totals = parts.groupBy(*keys).agg(F.sum("inside").alias("n"), F.sum("rows").alias("rows"), *whole)
     return totals.join(at, list(keys), "left")
 
 
@@ -80,14 +82,14 @@ def expression_summary(values: DataFrame, samples: DataFrame, group: str = "tiss
     return distributions(tagged, ["ensembl_gene_id", group]).withColumnRenamed(group, "tissue").select(*SUMMARY_COLUMNS)
 
 
-def approx_quantiles(values: DataFrame, samples: DataFrame, group: str = "tissue_code",
-                     probs: Sequence[float] = QUARTILES) -> DataFrame:
+def approx_quantiles(values: DataFrame, group: str = "tissue_code", probs: Sequence[float] = QUARTILES) -> DataFrame:
     """Per group and feature: the specimen count and, for each quantile, the value of the specimen nearest to it.
 
+    ``values`` are matrix cells tagged with their group.
     Quantiles are not interpolated, so each is a value that occurs in the group.
     """
     ranks = [F.greatest(F.ceil(F.lit(p) * F.col("n")), F.lit(1)) - 1 for p in probs]
-    found = ranked_values(with_groups(values, samples, group), [group, "feature"], ranks)
+    found = ranked_values(values, [group, "feature"], ranks, extent=False)
     return found.select(group, "feature", F.col("rows").alias("n_specimens"),
                         *[F.col("at")[r].alias(f"q{i + 1}") for i, r in enumerate(ranks)])
 

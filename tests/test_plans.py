@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from rnacohort.operators import counts as cn
 from rnacohort.plans import cohorts, donors, matrix, results, specimens
 from rnacohort.sources.tables import Tables
@@ -79,3 +81,12 @@ def test_values_meet_short_tables_without_a_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert joined[0].first().mean_value == 1.5
+
+
+def test_ranks_need_no_second_look_at_each_value(spark):
+    from rnacohort.operators.summaries import ranked_values
+    counts = spark.createDataFrame([("g1", 2), ("g1", 8), ("g1", None)], "feature string, count long")
+    found = ranked_values(counts.select("feature", F.log2("count").alias("value")), ["feature"], [F.lit(0), F.lit(1)])
+    assert "isnotnull(FLOOR" not in plan_text(found)
+    row = found.first()
+    assert (row["rows"], row["n"], row["low"], row["mean"], row["high"], row["at"]) == (3, 2, 1.0, 2.0, 3.0, {0: 1.0, 1: 3.0})

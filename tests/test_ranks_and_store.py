@@ -83,3 +83,19 @@ def test_store_follows_deliveries_and_equals_a_full_rebuild(spark, scratch_dir):
     store = check()
     merged = store.renamed(F.replace("specimen_id", F.lit("_CER"), F.lit("_CBE")))
     assert state(merged) == [("s1_CBE", "g1", 7)] and merged.log_cpm().first().value == pytest.approx(np.log2(7.5 / 8 * 1e6))
+
+
+def test_values_carry_labels_of_their_samples(spark, scratch_dir):
+    source, root = f"{scratch_dir}/labelled", f"{scratch_dir}/labelled_store"
+    delivery(spark, source, [("r1", "s1_CER", "g1", 3, 0), ("r1", "s1_CBE", "g1", 4, 0), ("r1", "s2", "g1", 5, 0), ("r1", "s3", "g1", 6, 0)])
+    wanted = spark.createDataFrame([("s1_CBE", "A"), ("s2", "B"), ("s2", "B"), ("s4", "B")], "specimen_id string, tissue string")
+
+    def labels(store):
+        return sorted((r.specimen_id, r.tissue) for r in store.log_cpm(wanted, ["tissue"]).collect())
+
+    store = open_store(spark, source, root)
+    assert "generation" not in store.cells.columns and labels(store) == [("s1_CBE", "A"), ("s2", "B")]
+    assert labels(store.renamed(F.replace("specimen_id", F.lit("_CER"), F.lit("_CBE")))) == [("s1_CBE", "A"), ("s2", "B")]
+    delivery(spark, source, [("r2", "s2", "g1", 1, 3)])
+    store = open_store(spark, source, root)
+    assert "generation" in store.cells.columns and labels(store) == [("s1_CBE", "A"), ("s2", "B")]
